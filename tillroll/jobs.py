@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import eda
 from tillroll.plans import features as feat_plan
@@ -224,6 +225,55 @@ def segments_table(spark, data_dir):
     return (ws.features.join(ws.segments, "CustomerID").join(clusters, "CustomerID"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "Workspace", "annotations", "clean_plan", "eda",
-    "feat_plan", "seg_plan"}]
+# Market basket ---------------------------------------------------------------
+
+def basket_sizes(spark, data_dir):
+    return basket_plan.basket_sizes(_ws(spark, data_dir).sales)
+
+
+def market_basket_rules(spark, data_dir):
+    return _ws(spark, data_dir).basket.rules
+
+
+def frequent_itemsets(spark, data_dir):
+    return _ws(spark, data_dir).basket.itemsets
+
+
+def itemset_size_counts(spark, data_dir):
+    return basket_plan.itemset_size_counts(_ws(spark, data_dir).basket.itemsets)
+
+
+def top_single_items(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return basket_plan.top_single_items(ws.basket.itemsets, ws.descriptions)
+
+
+def rule_metrics(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return basket_plan.rule_metrics(ws.basket.rules, ws.descriptions)
+
+
+def lift_bands(spark, data_dir):
+    return basket_plan.lift_bands(_ws(spark, data_dir).basket.rules)
+
+
+def pair_rules(spark, data_dir):
+    return _ws(spark, data_dir).pair_rules
+
+
+def cross_sell_table(spark, data_dir):
+    return _ws(spark, data_dir).cross_sell
+
+
+def rule_edges(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return basket_plan.rule_edges(ws.pair_rules, ws.descriptions)
+
+
+def basket_summary(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return basket_plan.basket_summary(ws.basket, ws.pair_rules, ws.cross_sell)
+
+
+def cross_sell_lookup(spark, data_dir):
+    return basket_plan.cross_sell_lookup(_ws(spark, data_dir).cross_sell)

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.operators.ordering import materialize
+from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import features as feat_plan
 from tillroll.plans import segment as seg_plan
@@ -41,7 +42,10 @@ class Workspace:
 
     @cached_property
     def clean(self) -> clean_plan.CleanResult:
-        return clean_plan.clean_transactions(self.lines)
+        """Clean sales and cancellations, materialised once like written tables."""
+        result = clean_plan.clean_transactions(self.lines)
+        return clean_plan.CleanResult(sales=materialize(result.sales),
+                                      cancellations=materialize(result.cancellations))
 
     @property
     def sales(self) -> DataFrame:
@@ -70,3 +74,22 @@ class Workspace:
     @cached_property
     def segment_profile(self) -> DataFrame:
         return seg_plan.segment_profile(self.segments, self.features)
+
+    @cached_property
+    def descriptions(self) -> DataFrame:
+        return basket_plan.product_descriptions(self.sales)
+
+    @cached_property
+    def basket(self) -> basket_plan.BasketRun:
+        run = basket_plan.mine(self.sales)
+        run.itemsets = materialize(run.itemsets)
+        run.rules = basket_plan.association_rules(run.itemsets)
+        return run
+
+    @cached_property
+    def pair_rules(self) -> DataFrame:
+        return materialize(basket_plan.pair_rules(self.basket.rules))
+
+    @cached_property
+    def cross_sell(self) -> DataFrame:
+        return materialize(basket_plan.cross_sell_table(self.pair_rules, self.descriptions))
