@@ -14,6 +14,8 @@ from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import eda
 from tillroll.plans import features as feat_plan
+from tillroll.plans import modeling
+from tillroll.plans import records as rec_plan
 from tillroll.plans import segment as seg_plan
 from tillroll.plans.workspace import Workspace
 
@@ -277,3 +279,34 @@ def basket_summary(spark, data_dir):
 
 def cross_sell_lookup(spark, data_dir):
     return basket_plan.cross_sell_lookup(_ws(spark, data_dir).cross_sell)
+
+
+# Model inputs -----------------------------------------------------------------
+
+def feature_matrix(spark, data_dir):
+    return _ws(spark, data_dir).matrix
+
+
+def stratified_split(spark, data_dir):
+    return _ws(spark, data_dir).split
+
+
+def baseline_median_metrics(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return modeling.baseline_median_metrics(ws.features, ws.split)
+
+
+def baseline_majority_metrics(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return modeling.baseline_majority_metrics(ws.features, ws.split)
+
+
+# Record inputs ----------------------------------------------------------------
+
+def customer_top_product(spark, data_dir):
+    return _ws(spark, data_dir).top_product
+
+
+def recommendation_coverage(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return rec_plan.recommendation_coverage(ws.top_product, ws.cross_sell)

@@ -15,6 +15,8 @@ from tillroll.operators.ordering import materialize
 from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import features as feat_plan
+from tillroll.plans import modeling
+from tillroll.plans import records as rec_plan
 from tillroll.plans import segment as seg_plan
 from tillroll.sources.tables import read_table
 
@@ -93,3 +95,19 @@ class Workspace:
     @cached_property
     def cross_sell(self) -> DataFrame:
         return materialize(basket_plan.cross_sell_table(self.pair_rules, self.descriptions))
+
+    @cached_property
+    def model_table(self) -> DataFrame:
+        return modeling.model_table(self.features, self.segments)
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return materialize(modeling.feature_matrix(self.model_table))
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return materialize(modeling.stratified_split(self.features))
+
+    @cached_property
+    def top_product(self) -> DataFrame:
+        return materialize(rec_plan.customer_top_product(self.customer_sales))
