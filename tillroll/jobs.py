@@ -16,6 +16,7 @@ from tillroll.plans import eda
 from tillroll.plans import features as feat_plan
 from tillroll.plans import modeling
 from tillroll.plans import records as rec_plan
+from tillroll.plans import serving
 from tillroll.plans import segment as seg_plan
 from tillroll.plans.workspace import Workspace
 
@@ -310,3 +311,8 @@ def customer_top_product(spark, data_dir):
 def recommendation_coverage(spark, data_dir):
     ws = _ws(spark, data_dir)
     return rec_plan.recommendation_coverage(ws.top_product, ws.cross_sell)
+
+
+def answer_cross_sell_requests(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return serving.answer_cross_sell_requests(ws.table("service_requests"), ws.cross_sell)

@@ -11,13 +11,13 @@ kp AS (SELECT bi.* FROM bi JOIN kept USING (Invoice)),
 nk AS (SELECT count(*) AS nk FROM kept),
 prod AS (SELECT item FROM kp, nk GROUP BY item, nk HAVING count(*) > greatest(floor(nk * 0.01), 50)),
 b AS (SELECT kp.* FROM kp JOIN prod USING (item)),
-nn AS (SELECT count(DISTINCT Invoice) AS n FROM b),
+nbk AS (SELECT count(DISTINCT Invoice) AS n FROM b),
 c1 AS (SELECT item, count(*) AS c FROM b GROUP BY item),
-f1 AS (SELECT item FROM c1, nn WHERE c / n >= 0.02),
+f1 AS (SELECT item FROM c1, nbk WHERE c / n >= 0.02),
 bf AS (SELECT b.* FROM b JOIN f1 USING (item)),
 c2 AS (SELECT x.item AS i1, y.item AS i2, count(*) AS c FROM bf x JOIN bf y ON x.Invoice = y.Invoice AND x.item < y.item
        GROUP BY 1, 2),
-f2 AS (SELECT i1, i2 FROM c2, nn WHERE c / n >= 0.02),
+f2 AS (SELECT i1, i2 FROM c2, nbk WHERE c / n >= 0.02),
 c3 AS (SELECT x.item AS i1, y.item AS i2, z.item AS i3, count(*) AS c
        FROM bf x JOIN bf y ON x.Invoice = y.Invoice AND x.item < y.item
             JOIN bf z ON x.Invoice = z.Invoice AND y.item < z.item
@@ -26,9 +26,9 @@ its AS (
   SELECT items, CAST(len(items) AS INTEGER) AS itemset_size, CAST(c AS BIGINT) AS invoices, c / n AS support FROM (
     SELECT [item] AS items, c FROM c1 UNION ALL
     SELECT [i1, i2], c FROM c2 UNION ALL
-    SELECT [i1, i2, i3], c FROM c3) t, nn
+    SELECT [i1, i2, i3], c FROM c3) t, nbk
   WHERE c / n >= 0.02),
-sp AS (
+splits AS (
   SELECT items, [items[1]] AS a, [items[2]] AS q FROM its WHERE itemset_size = 2 UNION ALL
   SELECT items, [items[2]], [items[1]] FROM its WHERE itemset_size = 2 UNION ALL
   SELECT items, [items[1]], [items[2], items[3]] FROM its WHERE itemset_size = 3 UNION ALL
@@ -41,7 +41,7 @@ rules AS (
   SELECT sp.a AS antecedents, sp.q AS consequents, ia.support AS antecedent_support,
          iq.support AS consequent_support, s.support AS support, s.support / ia.support AS confidence,
          s.support / ia.support / iq.support AS lift
-  FROM sp JOIN its s ON s.items = sp.items JOIN its ia ON ia.items = sp.a JOIN its iq ON iq.items = sp.q
+  FROM splits sp JOIN its s ON s.items = sp.items JOIN its ia ON ia.items = sp.a JOIN its iq ON iq.items = sp.q
   WHERE s.support / ia.support / iq.support >= 1.5),
 descr AS (SELECT StockCode, min(Description) AS description FROM sales GROUP BY StockCode),
 pairs AS (
@@ -116,9 +116,20 @@ SELECT CAST(n AS BIGINT) AS invoices, (SELECT CAST(count(*) AS BIGINT) FROM prod
        (SELECT CAST(count(*) AS BIGINT) FROM its) AS itemsets, (SELECT CAST(count(*) AS BIGINT) FROM rules) AS rules,
        (SELECT CAST(count(*) AS BIGINT) FROM pairs) AS pair_rules,
        (SELECT CAST(count(DISTINCT product_code) AS BIGINT) FROM xs) AS products_with_rules
-FROM nn"""
+FROM nbk"""
 
 CROSS_SELL_LOOKUP_SQL = f"""WITH {BASKET_CTES}
 SELECT product_code, list({{'code': recommendation_code, 'description': recommendation_description, 'lift': lift}}
                           ORDER BY lift DESC, recommendation_code) AS recommendations
 FROM xs GROUP BY product_code"""
+
+ANSWER_CROSS_SELL_REQUESTS_SQL = f"""WITH {BASKET_CTES},
+rq AS (SELECT DISTINCT ON (request_id) request_id, product_code, coalesce(n, 5) AS n
+       FROM service_requests WHERE endpoint = 'cross_sell' ORDER BY request_id)
+SELECT request_id, 'ok' AS status, rank, recommendation_code, recommendation_description, lift
+FROM rq JOIN xs ON xs.product_code = rq.product_code WHERE n BETWEEN 1 AND 20 AND rank <= n
+UNION ALL
+SELECT request_id, 'not_found', NULL, NULL, NULL, NULL FROM rq
+WHERE n BETWEEN 1 AND 20 AND (product_code IS NULL OR product_code NOT IN (SELECT product_code FROM xs))
+UNION ALL
+SELECT request_id, 'invalid', NULL, NULL, NULL, NULL FROM rq WHERE NOT (n BETWEEN 1 AND 20)"""

@@ -143,16 +143,19 @@ def calibration_curve(scored: DataFrame, bins: int = 10, label: str = "label",
                       score: str = "score") -> DataFrame:
     """Bins by exact score deciles: bin = number of edges strictly below the score."""
     probs = [i / bins for i in range(1, bins)]
-    edges = exact_quantiles(scored, score, probs).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("p", "quantile"))), lambda s: s["quantile"])).scalar()
-    binned = scored.withColumn("bin", F.size(F.filter(edges, lambda e: e < F.col(score))).cast("int"))
+    edges = exact_quantiles(scored, score, probs)
+    below = [F.when(edges.where(F.col("p") == p).select("quantile").scalar() < F.col(score), 1).otherwise(0)
+             for p in probs]
+    binned = scored.withColumn("bin", sum(below[1:], below[0]).cast("int"))
     return binned.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"), F.avg(score).alias("mean_score"),
                                      F.avg(F.col(label).cast("double")).alias("observed_rate"))
 
 
-def regression_metrics(test: DataFrame, baseline_mae, actual: str = "actual",
+def regression_metrics(test: DataFrame, baseline_mae: float | None, actual: str = "actual",
                        predicted: str = "predicted") -> DataFrame:
+    """MAE, RMSE, R2 and the MAE improvement over a baseline MAE (a number)."""
     a, p = F.col(actual), F.col(predicted)
+    baseline_mae = F.lit(baseline_mae).cast("double")
     mean_a = test.agg(F.avg(actual)).scalar()
     agg = test.agg(F.avg(F.abs(a - p)).alias("mae"), F.sqrt(F.avg(F.pow(a - p, 2))).alias("rmse"),
                    F.sum(F.pow(a - p, 2)).alias("_ssr"), F.sum(F.pow(a - mean_a, 2)).alias("_sst"))
