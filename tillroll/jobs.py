@@ -19,6 +19,7 @@ from tillroll.plans import records as rec_plan
 from tillroll.plans import serving
 from tillroll.plans import segment as seg_plan
 from tillroll.plans.workspace import Workspace
+from tillroll.sources import ingest
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
@@ -316,3 +317,25 @@ def recommendation_coverage(spark, data_dir):
 def answer_cross_sell_requests(spark, data_dir):
     ws = _ws(spark, data_dir)
     return serving.answer_cross_sell_requests(ws.table("service_requests"), ws.cross_sell)
+
+
+# Ingestion --------------------------------------------------------------------
+
+def ingest_invoice_text(spark, data_dir):
+    return ingest.ingest_invoice_text(_ws(spark, data_dir).table("raw_invoice_text"))
+
+
+def ingest_quarantine_summary(spark, data_dir):
+    return ingest.ingest_quarantine_summary(_ws(spark, data_dir).table("raw_invoice_text"))
+
+
+def duplicate_export_records(spark, data_dir):
+    return ingest.duplicate_export_records(_ws(spark, data_dir).table("raw_invoice_text"))
+
+
+def approx_distinct_customers(spark, data_dir):
+    return eda.approx_distinct_customers(_ws(spark, data_dir).lines)
+
+
+def approx_order_value_quantiles(spark, data_dir):
+    return eda.approx_order_value_quantiles(_ws(spark, data_dir).lines)

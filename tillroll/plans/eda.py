@@ -304,3 +304,29 @@ def new_customers_per_month(lines: DataFrame) -> DataFrame:
              .groupBy("CustomerID").agg(F.min("InvoiceDate").alias("first")))
     return (first.groupBy(F.trunc(F.to_date("first"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("new_customers")))
+
+
+def approx_distinct_customers(lines: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Distinct customers and invoices per (country, month) from mergeable HLL sketches.
+
+    lg_k = 12 gives a relative standard error of about 1.6 %; small groups stay
+    in the sketch's exact coupon list.  Sketches combine partially on the map
+    side, so a country with most of the sales is no hot spot.
+    """
+    sales = valid_sales(lines)
+    return (sales.groupBy("Country", F.trunc(F.to_date("InvoiceDate"), "month").alias("month"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", lg_k)).alias("customers"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("Invoice", lg_k)).alias("invoices")))
+
+
+APPROX_QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
+
+def approx_order_value_quantiles(lines: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Invoice-value quantiles whose rank error is within ``rank_error`` * n (Greenwald-Khanna)."""
+    accuracy = int(round(2 / rank_error))
+    values = invoice_values(lines)
+    q = values.agg(F.percentile_approx("value", list(APPROX_QUANTILE_PROBS), accuracy).alias("q"))
+    probs = F.array(*[F.lit(p) for p in APPROX_QUANTILE_PROBS])
+    return q.select(F.explode(F.arrays_zip(probs.alias("p"), F.col("q").alias("value"))).alias("z")).select(
+        F.col("z.p").alias("p"), F.col("z.value").alias("value"))
