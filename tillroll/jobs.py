@@ -15,6 +15,7 @@ from tillroll.plans import clean as clean_plan
 from tillroll.plans import eda
 from tillroll.plans import features as feat_plan
 from tillroll.plans import modeling
+from tillroll.plans import models as model_plan
 from tillroll.plans import records as rec_plan
 from tillroll.plans import serving
 from tillroll.plans import segment as seg_plan
@@ -339,3 +340,30 @@ def approx_distinct_customers(spark, data_dir):
 
 def approx_order_value_quantiles(spark, data_dir):
     return eda.approx_order_value_quantiles(_ws(spark, data_dir).lines)
+
+
+
+# Models -----------------------------------------------------------------------
+
+def clv_model(spark, data_dir):
+    return _ws(spark, data_dir).clv_model.metrics
+
+
+def churn_model(spark, data_dir):
+    return _ws(spark, data_dir).churn_model.metrics
+
+
+def clv_predictions(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return model_plan.clv_predictions(ws.clv_model, ws.training_frame, ws.segments, ws.features)
+
+
+def churn_predictions(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    return model_plan.churn_predictions(ws.churn_model, ws.training_frame, ws.segments, ws.features)
+
+
+def tree_contributions(spark, data_dir):
+    """Per-customer, per-input TreeSHAP contributions of the CLV model (log-revenue margin)."""
+    ws = _ws(spark, data_dir)
+    return model_plan.tree_contributions(ws.clv_model, ws.matrix, spark, ws.scratch, "clv")

@@ -16,8 +16,10 @@ from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import features as feat_plan
 from tillroll.plans import modeling
+from tillroll.plans import models as model_plan
 from tillroll.plans import records as rec_plan
 from tillroll.plans import segment as seg_plan
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.tables import read_table
 
 _CACHE: dict[tuple[str, str], "Workspace"] = {}
@@ -111,3 +113,25 @@ class Workspace:
     @cached_property
     def top_product(self) -> DataFrame:
         return materialize(rec_plan.customer_top_product(self.customer_sales))
+
+    @cached_property
+    def scratch(self) -> str:
+        """Folder for models and written tables of this session, inside the shared checkpoint folder."""
+        import uuid
+        return f"{ensure_checkpoint_dir(self.spark).rstrip('/')}/tillroll-{uuid.uuid4().hex[:12]}"
+
+    @cached_property
+    def training_frame(self) -> DataFrame:
+        return materialize(model_plan.training_frame(self.matrix, self.features, self.split))
+
+    @cached_property
+    def clv_model(self) -> model_plan.TrainedModel:
+        trained = model_plan.train_clv(self.training_frame, modeling.default_feature_names())
+        model_plan.save_model(trained, f"{self.scratch}/models/clv", "clv")
+        return trained
+
+    @cached_property
+    def churn_model(self) -> model_plan.TrainedModel:
+        trained = model_plan.train_churn(self.training_frame, modeling.default_feature_names())
+        model_plan.save_model(trained, f"{self.scratch}/models/churn", "churn")
+        return trained
