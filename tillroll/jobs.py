@@ -20,7 +20,11 @@ from tillroll.plans import records as rec_plan
 from tillroll.plans import serving
 from tillroll.plans import segment as seg_plan
 from tillroll.plans.workspace import Workspace
+from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources import ingest
+from tillroll.sources.tables import table_path
+from tillroll.streaming import feed as feed_plan
+from tillroll.streaming import jobs as stream_plan
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
@@ -367,3 +371,54 @@ def tree_contributions(spark, data_dir):
     """Per-customer, per-input TreeSHAP contributions of the CLV model (log-revenue margin)."""
     ws = _ws(spark, data_dir)
     return model_plan.tree_contributions(ws.clv_model, ws.matrix, spark, ws.scratch, "clv")
+
+
+
+# Invoice feed -----------------------------------------------------------------
+
+def _feed(spark, data_dir):
+    return _ws(spark, data_dir).table("invoice_feed")
+
+
+def _stream_root(spark, name):
+    return stream_plan.scratch_root(ensure_checkpoint_dir(spark), name)
+
+
+def feed_upsert(spark, data_dir):
+    """Apply all feed batches into a fresh current-lines table and return it."""
+    root = _stream_root(spark, "feed-upsert")
+    return feed_plan.feed_upsert(spark, _feed(spark, data_dir), root).select(
+        "Invoice", "line_no", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "CustomerID",
+        "Country", "received_at", "first_received_at", "versions")
+
+
+def feed_lateness_report(spark, data_dir):
+    return feed_plan.feed_lateness_report(_feed(spark, data_dir))
+
+
+def streaming_daily_revenue(spark, data_dir):
+    root = _stream_root(spark, "daily-revenue")
+    state = stream_plan.run_stream(
+        spark, table_path(data_dir, "invoice_feed"), root,
+        {"daily": lambda current, late, days: stream_plan.daily_revenue_from(current, late, days)},
+        track_lateness=True)
+    return spark.read.parquet(state["tables"]["daily"])
+
+
+def streaming_clean_feed(spark, data_dir):
+    ws = _ws(spark, data_dir)
+    modes = clean_plan.modal_descriptions(clean_plan.pre_canonical_sales(ws.lines))
+    root = _stream_root(spark, "clean-feed")
+    state = stream_plan.run_stream(
+        spark, table_path(data_dir, "invoice_feed"), root,
+        {"clean": lambda current: stream_plan.clean_feed_lines(current, modes),
+         "cancellations": lambda current: stream_plan.feed_cancellations(current)})
+    return spark.read.parquet(state["tables"]["clean"])
+
+
+def streaming_customer_totals(spark, data_dir):
+    root = _stream_root(spark, "customer-totals")
+    state = stream_plan.run_stream(
+        spark, table_path(data_dir, "invoice_feed"), root,
+        {"totals": lambda current: stream_plan.customer_totals(current)})
+    return spark.read.parquet(state["tables"]["totals"])

@@ -34,15 +34,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def with_global_order(df: DataFrame, order_by: Sequence, position: str | None = "position",
                       running: dict[str, Column | str] | None = None,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None,
+                      running_max: dict[str, Column | str] | None = None) -> DataFrame:
     """Add a 1-based ``position`` and running sums in the total order ``order_by``.
 
     ``order_by`` must order the rows totally (append a unique key) so that the
     result does not depend on partitioning.  ``running`` maps output names to
-    value columns whose cumulative sum through the current row is wanted.
+    value columns whose cumulative sum through the current row is wanted, and
+    ``running_max`` likewise for cumulative maxima.
     """
     order = _as_cols(order_by)
     running = {k: (F.col(v) if isinstance(v, str) else v) for k, v in (running or {}).items()}
+    running_max = {k: (F.col(v) if isinstance(v, str) else v) for k, v in (running_max or {}).items()}
     n_parts = partitions or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n_parts, *order).withColumn(_PID, F.spark_partition_id())
     local_w = Window.partitionBy(_PID).orderBy(*order)
@@ -50,25 +53,32 @@ def with_global_order(df: DataFrame, order_by: Sequence, position: str | None =
     numbered = ranged.withColumn(_LOCAL, F.row_number().over(local_w))
     for name, value in running.items():
         numbered = numbered.withColumn(f"_loc_{name}", F.sum(value).over(cum_w))
+    for name, value in running_max.items():
+        numbered = numbered.withColumn(f"_lmx_{name}", F.max(value).over(cum_w))
     # The range bounds are sampled when the shuffle runs; materialising once
     # makes the offsets and the local numbers come from the same partitioning.
     numbered = materialize(numbered)
     # One row per range partition: bounded by the partition count.
     totals = numbered.groupBy(_PID).agg(
         F.count(F.lit(1)).alias("_size"),
-        *[F.sum(v).alias(f"_tot_{k}") for k, v in running.items()])
+        *[F.sum(v).alias(f"_tot_{k}") for k, v in running.items()],
+        *[F.max(v).alias(f"_pmx_{k}") for k, v in running_max.items()])
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _PID,
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off_pos"),
         *[F.coalesce(F.sum(f"_tot_{k}").over(before), F.lit(0)).alias(f"_off_{k}")
-          for k in running])
+          for k in running],
+        *[F.max(f"_pmx_{k}").over(before).alias(f"_omx_{k}") for k in running_max])
     out = numbered.join(F.broadcast(offsets), _PID)
     if position:
         out = out.withColumn(position, (F.col(_LOCAL) + F.col("_off_pos")).cast("long"))
     for name in running:
         out = out.withColumn(name, F.col(f"_loc_{name}") + F.col(f"_off_{name}"))
-    drop = [_PID, _LOCAL, "_off_pos"] + [f"_loc_{k}" for k in running] + [f"_off_{k}" for k in running]
+    for name in running_max:
+        out = out.withColumn(name, F.greatest(F.col(f"_lmx_{name}"), F.col(f"_omx_{name}")))
+    drop = ([_PID, _LOCAL, "_off_pos"] + [f"_loc_{k}" for k in running] + [f"_off_{k}" for k in running]
+            + [f"_lmx_{k}" for k in running_max] + [f"_omx_{k}" for k in running_max])
     return out.drop(*drop)
 
 
