@@ -422,3 +422,10 @@ def streaming_customer_totals(spark, data_dir):
         spark, table_path(data_dir, "invoice_feed"), root,
         {"totals": lambda current: stream_plan.customer_totals(current)})
     return spark.read.parquet(state["tables"]["totals"])
+
+
+
+def refresh_all(spark, data_dir):
+    """Rebuild every table into a fresh folder of the shared checkpoint area; one row per step."""
+    from tillroll.refresh import refresh_all as run_refresh
+    return run_refresh(spark, data_dir, _stream_root(spark, "refresh"))
