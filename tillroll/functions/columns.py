@@ -34,8 +34,13 @@ def day_diff(later, earlier) -> Column:
 
 
 def round_half_up(c, places: int) -> Column:
-    """Round half away from zero on the decimal value, not on the binary double."""
-    return F.round(_col(c).cast("decimal(38,12)"), places).cast("double")
+    """Round half away from zero on the decimal value, not on the binary double.
+
+    The value is first snapped to 9 decimal places, which removes the noise of
+    floating-point summation order, so an exact half (such as 0.125 reached
+    as 0.12499999999) rounds the same way whatever order the sum took.
+    """
+    return F.round(_col(c).cast("decimal(38,9)"), places).cast("double")
 
 
 def quantile_bucket(rank, n, q: int) -> Column:

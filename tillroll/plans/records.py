@@ -102,7 +102,7 @@ def build_records(segments: DataFrame, features: DataFrame, quadrants: DataFrame
         F.coalesce("churn_drivers", empty_drivers).alias("churn_drivers"),
         F.coalesce(F.transform("_recs", lambda r: F.struct(
             r["code"].alias("code"), r["description"].alias("description"),
-            F.round(r["lift"].cast("decimal(38,12)"), 2).cast("double").alias("lift"))),
+            round_half_up(r["lift"], 2).alias("lift"))),
             empty_products).alias("recommended_products"),
         F.when(F.col("top_product_code").isNotNull(), F.struct(
             F.col("top_product_code").alias("code"), F.col("top_product_desc").alias("description")))

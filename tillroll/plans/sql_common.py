@@ -58,4 +58,4 @@ cancels AS (SELECT * FROM lines WHERE starts_with(Invoice, 'C'))"""
 
 
 def half_up(expr: str, places: int) -> str:
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,12)), {places}) AS DOUBLE)"
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,9)), {places}) AS DOUBLE)"
