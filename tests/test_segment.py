@@ -58,3 +58,22 @@ def test_tiled_silhouette_equals_brute_force(spark):
     want = _brute_silhouette(pts, labels)
     for i in range(60):
         assert math.isclose(got[f"c{i}"], want[i], abs_tol=1e-9)
+
+
+def test_kmeans_assigns_each_customer_to_its_nearest_centre_and_names_clusters_once(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(120):
+        c = i % 4
+        rows.append((f"{i:04d}", int(rng.integers(0, 30) + 60 * c), int(rng.integers(1, 5) + 4 * c),
+                     float(rng.uniform(10, 100) * (c + 1)), float(rng.uniform(5, 50)), int(rng.integers(0, 300)),
+                     int(rng.integers(1, 20))))
+    feats = spark.createDataFrame(rows, "CustomerID string, recency_days int, frequency int, monetary double, "
+                                        "avg_order_value double, tenure_days int, unique_products int")
+    model, cost, vec = seg.fit_kmeans(seg.cluster_inputs(feats), k=4, starts=3)
+    centres = np.array(model.clusterCenters())
+    for r in model.transform(vec).collect():
+        d = ((centres - np.array(r.features)) ** 2).sum(axis=1)
+        assert d[r.kmeans_cluster] <= d.min() + 1e-9
+    named = seg.kmeans_clusters(feats, starts=3).collect()
+    assert sorted({r.cluster_name for r in named}) == sorted(config.CLUSTER_NAMES)

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
-from tillroll.operators.ordering import exact_quantiles, with_global_order
+from tillroll.operators.ordering import with_global_order
 
 
 def basket_sizes(sales: DataFrame, item: str = "StockCode",
                  quantile: float = config.BASKET_SIZE_QUANTILE) -> DataFrame:
     sizes = (sales.select("Invoice", item).distinct()
              .groupBy("Invoice").agg(F.count(F.lit(1)).alias("size")))
-    cap = F.floor(exact_quantiles(sizes, "size", [quantile]).select("quantile").scalar()).cast("long")
+    # Exact percentile; its state is one count per distinct basket size, a small bounded map.
+    cap = F.floor(sizes.agg(F.percentile("size", quantile)).scalar()).cast("long")
     return sizes.select("Invoice", "size", cap.alias("cap"),
                         ((F.col("size") >= 2) & (F.col("size") <= cap)).alias("kept"))
 

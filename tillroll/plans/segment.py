@@ -8,6 +8,8 @@ standardised features, best of several seeded starts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.functions import quantile_bucket, round_half_up
-from tillroll.operators.ordering import with_global_order
+from tillroll.operators.ordering import materialize, with_global_order
 from tillroll.operators.silhouette import silhouette
 
 
@@ -124,19 +126,38 @@ def cluster_inputs(features: DataFrame) -> DataFrame:
     return raw.select("CustomerID", *cols)
 
 
-def fit_kmeans(inputs: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
-               max_iter: int = 100):
-    """Best of ``starts`` seeded K-Means fits by within-cluster sum of squares."""
+def _vectors(inputs: DataFrame) -> DataFrame:
     vec = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(inputs)
-    vec = vec.select("CustomerID", "features", *Z_COLUMNS)
-    best = None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="features",
+    return materialize(vec.select("CustomerID", "features", *Z_COLUMNS))
+
+
+def _fit_many(vec: DataFrame, settings: list[tuple[int, int]], max_iter: int, parallelism: int):
+    """Fit one K-Means per (k, seed) concurrently; each fit is its own distributed job."""
+    def fit(setting):
+        k, seed = setting
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                        predictionCol="kmeans_cluster").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (model, cost)
-    return best[0], best[1], vec
+        return k, seed, model, model.summary.trainingCost
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(settings)))) as pool:
+        return list(pool.map(fit, settings))
+
+
+def _best_per_k(fits) -> dict:
+    best = {}
+    for k, seed, model, cost in fits:
+        if k not in best or (cost, seed) < (best[k][1], best[k][2]):
+            best[k] = (model, cost, seed)
+    return best
+
+
+def fit_kmeans(inputs: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
+               max_iter: int = 100, parallelism: int = 10):
+    """Best of ``starts`` seeded K-Means fits by within-cluster sum of squares."""
+    vec = _vectors(inputs)
+    fits = _fit_many(vec, [(k, seed + i) for i in range(starts)], max_iter, parallelism)
+    model, cost, _ = _best_per_k(fits)[k]
+    return model, cost, vec
 
 
 def name_clusters(profile: DataFrame, cluster_col: str = "cluster") -> DataFrame:
@@ -186,16 +207,18 @@ def kmeans_clusters(features: DataFrame, k: int = 4, starts: int = 10, seed: int
 
 
 def cluster_k_sweep(features: DataFrame, ks=range(2, 10), starts: int = 10, seed: int = 42,
-                    sample_size: int = 2000) -> DataFrame:
+                    sample_size: int = 2000, max_iter: int = 100, parallelism: int = 16) -> DataFrame:
     """Inertia over all customers and silhouette over a seeded sample, per K."""
     inputs = cluster_inputs(features)
+    vec = _vectors(inputs)
+    fits = _fit_many(vec, [(k, seed + i) for k in ks for i in range(starts)], max_iter, parallelism)
+    best = _best_per_k(fits)
     sample_key = F.xxhash64(F.lit(seed), F.col("CustomerID"))
-    sample = inputs.withColumn("_k", sample_key).orderBy("_k", "CustomerID").limit(sample_size).drop("_k")
+    sample = materialize(vec.withColumn("_k", sample_key).orderBy("_k", "CustomerID").limit(sample_size).drop("_k"))
     rows = []
     for k in ks:
-        model, cost, _ = fit_kmeans(inputs, k=k, starts=starts, seed=seed)
-        vec = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(sample)
-        labelled = model.transform(vec).select("CustomerID", "kmeans_cluster", *Z_COLUMNS)
+        model, cost, _ = best[k]
+        labelled = model.transform(sample).select("CustomerID", "kmeans_cluster", *Z_COLUMNS)
         sil = silhouette(labelled, "CustomerID", "kmeans_cluster", Z_COLUMNS).agg(F.avg("s")).first()[0]
         rows.append((int(k), float(cost), float(sil) if sil is not None else None))
     return features.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double")
