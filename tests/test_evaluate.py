@@ -82,3 +82,12 @@ def test_win_back_always_ranks_above_vip(spark):
     lo_win = pr.where(F.col("tier") == 4).agg(F.min("raw_priority")).first()[0]
     hi_vip = pr.where(F.col("tier") == 3).agg(F.max("raw_priority")).first()[0]
     assert lo_win > hi_vip
+
+
+def test_histogram_has_fixed_bins_and_counts_every_value(spark):
+    from tillroll.plans.eda import histogram
+    df = spark.range(101).select(F.col("id").cast("double").alias("v"))
+    rows = histogram(df, "v", 10).orderBy("bin").collect()
+    assert len(rows) == 10 and sum(r["count"] for r in rows) == 101 and rows[-1]["count"] == 11
+    flat = histogram(spark.range(3).select(F.lit(2.0).alias("v")), "v", 4).collect()
+    assert sum(r["count"] for r in flat) == 3 and min(r.lower for r in flat) == 1.5

@@ -67,3 +67,10 @@ def test_recommendation_answers_normalise_ids(spark):
     got = {r.request_id: (r.customer_id, r.status) for r in serving.answer_recommendation_requests(reqs, records).collect()}
     assert got == {1: ("1", "ok"), 2: ("9", "not_found"), 3: (None, "not_found")}
     assert records.where(F.col("customer_id") == "1").first().drivers == ["monetary"]
+
+
+def test_linear_contributions_are_centred_products(spark):
+    m = spark.createDataFrame([("1", [1.0, 2.0], ["a", "b"]), ("2", [3.0, 6.0], ["a", "b"])],
+                              "CustomerID string, features array<double>, feature_names array<string>")
+    got = {(r.CustomerID, r.feature): r.contribution for r in xp.linear_contributions(m, {"a": 2.0, "b": -1.0}).collect()}
+    assert got == {("1", "a"): -2.0, ("2", "a"): 2.0, ("1", "b"): 2.0, ("2", "b"): -2.0}

@@ -330,3 +330,35 @@ def approx_order_value_quantiles(lines: DataFrame, rank_error: float = 0.001) ->
     probs = F.array(*[F.lit(p) for p in APPROX_QUANTILE_PROBS])
     return q.select(F.explode(F.arrays_zip(probs.alias("p"), F.col("q").alias("value"))).alias("z")).select(
         F.col("z.p").alias("p"), F.col("z.value").alias("value"))
+
+
+def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
+    """Equal-width histogram of ``column`` over [min, max]: ``bins`` rows, last bin closed on the right.
+
+    The range is two scalars; each row computes its bin, so the work is one
+    aggregation however large the table is.
+    """
+    x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    lo_raw, hi_raw = x.agg(F.min("x")).scalar(), x.agg(F.max("x")).scalar()
+    flat = lo_raw == hi_raw
+    lo = F.when(flat, lo_raw - 0.5).otherwise(lo_raw)
+    hi = F.when(flat, hi_raw + 0.5).otherwise(hi_raw)
+    width = (hi - lo) / bins
+    idx = F.least(F.floor((F.col("x") - lo) / width).cast("int") + 1, F.lit(bins))
+    counts = x.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return (grid.join(counts, "bin", "left")
+            .select("bin", (lo + (F.col("bin") - 1) * width).alias("lower"), (lo + F.col("bin") * width).alias("upper"),
+                    F.coalesce("count", F.lit(0)).cast("long").alias("count")))
+
+
+def target_histograms(features: DataFrame) -> dict[str, DataFrame]:
+    """The 90-day revenue target raw (80 bins) and as log(1 + y) (50 bins)."""
+    return {"raw": histogram(features, "target_revenue_90d", 80),
+            "log1p": histogram(features.select(F.log1p("target_revenue_90d").alias("y")), "y", 50)}
+
+
+def quantity_outliers_over(lines: DataFrame, threshold: int = 5000, n: int = 20) -> DataFrame:
+    """Raw lines with Quantity above ``threshold``, largest first (top n)."""
+    order = [F.desc("Quantity"), F.asc("Invoice"), F.asc("StockCode"), F.asc_nulls_last("Description")]
+    return lines.where(F.col("Quantity") > threshold).orderBy(*order).limit(n)

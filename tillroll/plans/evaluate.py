@@ -185,3 +185,9 @@ def capture_at(lift: DataFrame, shares: Sequence[float] = (0.10, 0.20, 0.30, 0.5
     pts = spark.createDataFrame([(int(round(s * 100)), float(s)) for s in shares], "pct int, share double")
     pts = pts.withColumn("position", F.least(F.floor(n * F.col("share")).cast("long") + 1, n))
     return pts.join(lift, "position").select("pct", "position", "model_capture", "perfect_capture")
+
+
+def pred_vs_actual(data: DataFrame, actual: str = "actual", predicted: str = "predicted",
+                   key: str = "CustomerID") -> DataFrame:
+    """log(1 + actual) against log(1 + predicted) per customer (the data behind the scatter)."""
+    return data.select(key, F.log1p(actual).alias("log_actual"), F.log1p(predicted).alias("log_predicted"))

@@ -92,3 +92,15 @@ def baseline_majority_metrics(features: DataFrame, split: DataFrame) -> DataFram
                       F.try_divide(F.col("_hit").cast("double"), F.col("n_test")).alias("accuracy"),
                       F.when(den == 0, 0.0).otherwise(2.0 * F.col("_tp") / den).alias("f1"),
                       F.lit(0.5).alias("roc_auc"), "n_test")
+
+
+def feature_mismatch(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Model inputs missing from the data (filled with 0) and data columns the model ignores."""
+    available = set(table.columns)
+    if "segment" in available:
+        available |= set(segment_dummy_names())
+    missing_in_data = [n for n in names if n not in available]
+    drop = set(config.EXCLUDE_FROM_FEATURES) | {"segment"}
+    missing_in_model = sorted(c for c in table.columns if c not in names and c not in drop)
+    rows = [("missing_in_data", c) for c in missing_in_data] + [("missing_in_model", c) for c in missing_in_model]
+    return table.sparkSession.createDataFrame(rows, "kind string, column_name string")

@@ -64,3 +64,32 @@ def local_path(path: str) -> str:
 
 def path_join(base: str, *parts: str) -> str:
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+def read_transactions_csv(spark: SparkSession, path: str,
+                          timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Typed scan of the shop's CSV export (header 'Customer ID' becomes CustomerID).
+
+    The schema is declared, never inferred: ids stay text, quantities are
+    integers, prices doubles and invoice times timestamps.  A trailing '.0'
+    on customer ids (exported as floats) is removed.
+    """
+    from pyspark.sql import functions as F
+
+    header_schema = T.StructType([
+        T.StructField("Invoice", T.StringType()), T.StructField("StockCode", T.StringType()),
+        T.StructField("Description", T.StringType()), T.StructField("Quantity", T.IntegerType()),
+        T.StructField("InvoiceDate", T.TimestampType()), T.StructField("Price", T.DoubleType()),
+        T.StructField("Customer ID", T.StringType()), T.StructField("Country", T.StringType())])
+    df = (spark.read.schema(header_schema).option("header", True).option("timestampFormat", timestamp_format)
+          .option("multiLine", True).option("escape", '"').csv(path))
+    return (df.withColumnRenamed("Customer ID", "CustomerID")
+            .withColumn("CustomerID", F.regexp_replace("CustomerID", r"\.0$", ""))
+            .select(*INVOICE_COLUMNS))
+
+
+def verify_roundtrip(spark: SparkSession, path: str, expected: DataFrame) -> None:
+    """Fail unless the table at ``path`` reads back with the expected schema and row count."""
+    back = spark.read.parquet(path)
+    if back.schema != expected.schema or back.count() != expected.count():
+        raise ValueError(f"table at {path} does not match what was written")
