@@ -22,9 +22,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters as a plain set: every character Python's str.isspace() accepts.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, newlines...)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing white space of any kind (tabs, newlines...).
+
+    ``btrim`` with an explicit character set, no regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def day_diff(later, earlier) -> Column:

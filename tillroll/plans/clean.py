@@ -81,12 +81,15 @@ def pre_canonical_sales(lines: DataFrame) -> DataFrame:
 def modal_descriptions(df: DataFrame) -> DataFrame:
     """Most frequent non-null description per stock code; ties go to the smallest text.
 
-    ``mode`` aggregates partially on the map side, so a best-selling product
-    does not gather its rows in one task.
+    Two aggregations: counts per (code, text), combined on the map side, then
+    per code the minimum of (-count, text).  A best-selling product with many
+    wordings never holds more than one partial row per wording per task.
     """
-    return (df.where(F.col("Description").isNotNull())
-              .groupBy("StockCode")
-              .agg(F.mode("Description", True).alias("_canonical")))
+    counts = (df.where(F.col("Description").isNotNull())
+              .groupBy("StockCode", "Description").agg(F.count(F.lit(1)).alias("_n")))
+    best = counts.groupBy("StockCode").agg(
+        F.min(F.struct((-F.col("_n")).alias("_k"), F.col("Description").alias("_d"))).alias("_b"))
+    return best.select("StockCode", F.col("_b._d").alias("_canonical"))
 
 
 def canonicalize_descriptions(df: DataFrame) -> DataFrame:

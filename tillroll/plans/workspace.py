@@ -33,7 +33,8 @@ class Workspace:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
         # Invoice times are shop wall-clock stored as UTC; dates and hours are taken in UTC.
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         key = (spark.sparkContext.applicationId, data_dir)
         if key not in _CACHE:
             _CACHE[key] = cls(spark, data_dir)
