@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
-from tillroll.operators.ordering import with_global_order
+from tillroll.operators.ordering import materialize, with_global_order
 
 
 def basket_sizes(sales: DataFrame, item: str = "StockCode",
@@ -56,8 +56,9 @@ def prepare_baskets(sales: DataFrame, item: str = "StockCode",
     products = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > floor_count).select("item"))
     kept_pairs = pairs.join(products, "item", "left_semi")
-    # Each basket holds at most `cap` items, so collecting one invoice is bounded.
-    baskets = kept_pairs.groupBy("Invoice").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    # Each basket holds at most `cap` items, so collecting one invoice is bounded.  The
+    # baskets feed several FP-growth passes, so they are materialised once.
+    baskets = materialize(kept_pairs.groupBy("Invoice").agg(F.array_sort(F.collect_list("item")).alias("items")))
     n = baskets.agg(F.count(F.lit(1))).scalar()
     return baskets, n, products
 

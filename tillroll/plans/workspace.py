@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import materialize
 from tillroll.plans import basket as basket_plan
@@ -64,7 +65,10 @@ class Workspace:
 
     @cached_property
     def snapshot(self) -> Column:
-        return feat_plan.snapshot_date(self.customer_sales)
+        """The snapshot time, evaluated once (one timestamp) and used as a literal."""
+        value = self.customer_sales.select(feat_plan.snapshot_date(self.customer_sales)).first()
+        value = value[0] if value is not None else None
+        return F.lit(value).cast("timestamp")
 
     @cached_property
     def feature_build(self) -> feat_plan.FeatureBuild:
