@@ -117,7 +117,8 @@ def clv_predictions(trained: TrainedModel, frame: DataFrame, segments: DataFrame
         "CustomerID", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_clv_90d"))
     n = scored.agg(F.count(F.lit(1))).scalar()
     ranked = with_global_order(scored, [F.desc("predicted_clv_90d"), F.asc("CustomerID")], position="clv_rank")
-    ranked = with_global_order(ranked, [F.asc("predicted_clv_90d"), F.asc("CustomerID")], position="_asc")
+    # Ascending rank is the same total order reversed, so deciles never disagree with ranks on ties.
+    ranked = ranked.withColumn("_asc", n + 1 - F.col("clv_rank"))
     return (ranked.join(segments.select("CustomerID", "segment"), "CustomerID")
             .join(features.select("CustomerID", "monetary", F.col("target_revenue_90d").alias("actual_revenue_90d")),
                   "CustomerID")
