@@ -49,6 +49,14 @@ def merge_current(rows: DataFrame) -> DataFrame:
                       F.col("_b.v_received_at").alias("received_at"), "first_received_at", "versions")
 
 
+def current_schema() -> T.StructType:
+    """Schema of the current-lines table."""
+    fields = {f.name: f for f in FEED_SCHEMA.fields}
+    return T.StructType([fields[c] for c in KEY + VALUE_COLUMNS + ["received_at"]]
+                        + [T.StructField("first_received_at", T.TimestampType()),
+                           T.StructField("versions", T.LongType())])
+
+
 def current_lines(deliveries: DataFrame) -> DataFrame:
     return merge_current(_as_versions(deliveries))
 

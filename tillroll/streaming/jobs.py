@@ -23,8 +23,9 @@ from tillroll.plans.clean import (
     product_code_ok,
 )
 from tillroll.functions import strip_ws
+from tillroll.operators.ordering import materialize
 from tillroll.streaming.feed import (
-    CURRENT_COLUMNS, FEED_SCHEMA, CommitLog, _as_versions, merge_current,
+    CURRENT_COLUMNS, FEED_SCHEMA, CommitLog, _as_versions, current_schema, merge_current,
 )
 
 LATENESS_DAYS = 7
@@ -103,14 +104,28 @@ def customer_totals(current: DataFrame) -> DataFrame:
 
 
 class FeedStream:
-    """Micro-batch processor keeping current lines and the job's output tables under ``root``."""
+    """Micro-batch processor keeping current lines and the job's output tables under ``root``.
+
+    Current lines are kept in ``buckets`` hash buckets of the invoice number; a
+    micro-batch reads and rewrites only the buckets its deliveries touch, and the
+    commit names the folder that holds each bucket's latest version.
+    """
 
     def __init__(self, spark: SparkSession, root: str, outputs: dict[str, Callable[..., DataFrame]],
-                 track_lateness: bool = False):
+                 track_lateness: bool = False, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.outputs = outputs
         self.track_lateness = track_lateness
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("Invoice"), F.lit(self.buckets)).cast("int")
+
+    def _current(self, manifest: dict) -> DataFrame:
+        if not manifest:
+            return self.spark.createDataFrame([], current_schema())
+        return self.spark.read.parquet(*manifest.values()).select(*CURRENT_COLUMNS)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = self.spark
@@ -128,11 +143,20 @@ class FeedStream:
             new = new.withColumn("late", F.lit(False))
         applied = new.where(~F.col("late"))
         folder = f"{self.root}/e{number}"
-        current = _as_versions(applied)
-        if last is not None:
-            current = spark.read.parquet(last["tables"]["current"]).select(*CURRENT_COLUMNS).unionByName(current)
-        merge_current(current).write.mode("overwrite").parquet(f"{folder}/current")
-        tables = {"current": f"{folder}/current"}
+        manifest = dict(last["manifest"]) if last is not None else {}
+        new_rows = materialize(_as_versions(applied).withColumn("bucket", self._bucket()))
+        touched = sorted(r[0] for r in new_rows.select("bucket").distinct().collect())
+        if touched:
+            old_paths = [manifest[str(b)] for b in touched if str(b) in manifest]
+            rows = new_rows.drop("bucket")
+            if old_paths:
+                rows = spark.read.parquet(*old_paths).select(*CURRENT_COLUMNS).unionByName(rows)
+            merged = merge_current(rows).withColumn("bucket", self._bucket())
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/current")
+            for b in touched:
+                manifest[str(b)] = f"{folder}/current/bucket={b}"
+        tables = {}
+        state_tables = {"current": self._current(manifest)}
         if self.track_lateness:
             late = new.where("late").groupBy(F.to_date("InvoiceDate").alias("date")).agg(
                 F.count(F.lit(1)).alias("late_lines"))
@@ -144,14 +168,14 @@ class FeedStream:
             late.write.mode("overwrite").parquet(f"{folder}/late")
             days.write.mode("overwrite").parquet(f"{folder}/days")
             tables.update(late=f"{folder}/late", days=f"{folder}/days")
-        state_tables = {k: spark.read.parquet(v) for k, v in tables.items()}
+            state_tables.update(late=spark.read.parquet(tables["late"]), days=spark.read.parquet(tables["days"]))
         for name, build in self.outputs.items():
             build(**state_tables).write.mode("overwrite").parquet(f"{folder}/{name}")
             tables[name] = f"{folder}/{name}"
         batch_max = batch.agg(F.max("InvoiceDate")).first()[0]
         prev_max = None if last is None else last.get("max_invoice_date")
         maxes = [m for m in (batch_max.isoformat(sep=" ") if batch_max else None, prev_max) if m]
-        log.commit({"number": number, "epoch": epoch, "tables": tables,
+        log.commit({"number": number, "epoch": epoch, "tables": tables, "manifest": manifest,
                     "max_invoice_date": max(maxes) if maxes else None})
 
     def run(self, source_path: str, checkpoint: str) -> dict:
