@@ -50,10 +50,10 @@ class Workspace:
 
     @cached_property
     def clean(self) -> clean_plan.CleanResult:
-        """Clean sales and cancellations, materialised once like written tables."""
+        """Clean sales materialised once like a written table; cancellations stay a
+        lazy prefix filter on the raw scan (pushed down to Parquet)."""
         result = clean_plan.clean_transactions(self.lines)
-        return clean_plan.CleanResult(sales=materialize(result.sales),
-                                      cancellations=materialize(result.cancellations))
+        return clean_plan.CleanResult(sales=materialize(result.sales), cancellations=result.cancellations)
 
     @property
     def sales(self) -> DataFrame:
