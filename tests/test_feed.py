@@ -67,3 +67,14 @@ def test_streaming_run_is_exactly_once_across_restarts(spark):
     want = {r.CustomerID: r for r in stream_jobs.customer_totals(feed.current_lines(_deliveries(spark))).collect()}
     assert got == want
     assert got["7"].orders == 1 and got["7"].returns == 1 and got["7"].revenue == 12.0
+
+
+def test_lateness_report_separates_redeliveries_from_corrections(spark):
+    report = {r.day: r for r in feed.feed_lateness_report(_deliveries(spark)).collect()}
+    first_day = report[_d(0).date()]
+    assert (first_day.deliveries, first_day.first_deliveries) == (5, 3)
+    assert (first_day.redeliveries, first_day.corrections) == (1, 1)
+    # First deliveries that day: delays 30, 30 and 65 minutes.
+    assert first_day.max_delay == 65 and first_day.p50_delay == 30.0 and first_day.late_1d == 0
+    later = report[_d(60 * 24 * 20).date()]
+    assert later.first_deliveries == 2 and later.late_1d == 1
