@@ -208,6 +208,6 @@ def health_status(spark, records_path: str, model_paths: list[str]) -> DataFrame
     n = 0
     if table_exists(spark, records_path):
         n = spark.read.parquet(records_path).count()
-    models = all(table_exists(spark, p) for p in model_paths) if model_paths else False
+    models = all(table_exists(spark, f"{p.rstrip('/')}/metadata") for p in model_paths) if model_paths else False
     return spark.createDataFrame([("ok" if n > 0 else "unavailable", n, models)],
                                  "status string, n_customers bigint, models_loaded boolean")
