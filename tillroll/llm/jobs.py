@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import mixing, pieces, pii, quality_rules, simhash_dedup
+from tillroll.llm import (embedding_dedup, html_text, mixing, pieces, pii, quality_classifier, quality_rules, simhash_dedup,
+                          url_filter)
+from tillroll.llm.words import id_remainder
 from tillroll.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -22,6 +24,11 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of close partners and near-duplicate group of every embedding."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
@@ -64,3 +71,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix takes from every document, with its source's size and target."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("takes") * F.col("size")).alias("taken"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    return read_table(spark, data_dir, "pages").select("page_id", html_text.page_text(F.col("html")).alias("text"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL, with the rule that decided it, if any."""
+    return url_filter.judge(read_table(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good quality for every document; a quarter of the ids is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(F.col("doc_id"), 4) == 2
+    model = quality_classifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
