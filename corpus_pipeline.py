@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, starts, ends): SentencePiece ids with the bytes of the text that each covers."""
-    encoded = docs.select("doc_id", pieces.encode(F.col("text"), piece_model()).alias("e"))
-    return encoded.select("doc_id", "e.ids", "e.starts", "e.ends")
+    return pieces.encode_texts(docs, piece_model()).select("doc_id", "ids", "starts", "ends")
 
 
 STAGES = [

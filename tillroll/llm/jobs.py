@@ -51,11 +51,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and digest of the text decoded from them."""
-    encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", pieces.encode(F.col("text"), piece_model()).alias("e"))
-    return encoded.select("doc_id", F.size("e.ids").cast("long").alias("n_tokens"),
-                          _sha256(F.array_join(F.col("e.ids").cast("array<string>"), ",")).alias("ids_sha256"),
-                          _sha256(F.col("e.decoded")).alias("decoded_sha256"))
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), piece_model())
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+                          _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MARK = "▁".encode()
-ENCODED = "ids array<int>, starts array<int>, ends array<int>, decoded string"
+ROWS_PER_BATCH = 500
 
 
 class CharacterMap:
@@ -120,7 +120,7 @@ class PieceEncoder:
         ends = np.cumsum(lengths)
         if len(ids) and ends[-1] != len(normalized):
             raise ValueError("pieces do not tile the normalised text")
-        return source[ends - lengths], source[ends]
+        return source[ends - lengths].astype(np.int32), source[ends].astype(np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -134,25 +134,29 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column, model: bytes) -> Column:
-    """Struct of piece ids, their first and end bytes in the source text, and the decoded text.
+def encode_texts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids, starts, ends, decoded) per document: piece ids, the first and end byte of each in the
+    source text, and the text decoded from them.
 
     Whole texts are encoded, without begin or end ids.  Null texts count as
     empty: no pieces, decoded to the empty text.  The marker put in front of a
     text covers no source byte, so a piece that is only this marker has an
-    empty span.
+    empty span.  Repeated rows stay; other columns are ignored.
     """
-    @F.pandas_udf(ENCODED)
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                text = text or ""
-                ids = encoder.library.encode(text)
-                decoded = encoder.library.decode(ids)
-                ids = np.array(ids, np.int32)
-                starts, ends = encoder.spans(text, ids)
-                rows.append((ids, starts.astype(np.int32), ends.astype(np.int32), decoded))
-            yield pd.DataFrame(rows, columns=["ids", "starts", "ends", "decoded"])
-    return encoded(text)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_PER_BATCH):
+                part = batch.slice(at, ROWS_PER_BATCH)
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                found = encoder.library.encode(texts, num_threads=1)
+                decoded = encoder.library.decode(found, num_threads=1)
+                ids = [np.array(i, np.int32) for i in found]
+                starts, ends = zip(*[encoder.spans(text, i) for text, i in zip(texts, ids)])
+                numbers = [pa.array(column, pa.list_(pa.int32())) for column in (ids, starts, ends)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *numbers, pa.array(decoded, pa.string())],
+                                                 ["id", "ids", "starts", "ends", "decoded"])
+
+    chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return chosen.mapInArrow(encoded, "id long, ids array<int>, starts array<int>, ends array<int>, decoded string"
+                             ).withColumnRenamed("id", id_col)
