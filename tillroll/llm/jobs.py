@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (embedding_dedup, html_text, mixing, pieces, pii, quality_classifier, quality_rules, simhash_dedup,
+from tillroll.llm import (backoff_lm, embedding_dedup, html_text, mixing, pieces, pii, quality_classifier, quality_rules, simhash_dedup,
                           url_filter)
 from tillroll.llm.words import id_remainder
 from tillroll.sources.tables import read_table
@@ -57,6 +57,15 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
                           _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a back-off model of six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(F.col("doc_id"), 7) == 2
+    table, totals = backoff_lm.train(docs.where(~held_out))
+    return backoff_lm.score(docs, table, totals).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(totals["train_tokens"]).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents")
