@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (backoff_lm, embedding_dedup, html_text, mixing, pieces, pii, quality_classifier, quality_rules, simhash_dedup,
                           url_filter)
-from tillroll.llm.words import id_remainder
+from tillroll.llm.words import id_remainder, small_batches
 from tillroll.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -20,6 +20,11 @@ def piece_model() -> bytes:
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def _texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
@@ -31,7 +36,7 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    groups = simhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+    groups = simhash_dedup.near_duplicates(_texts(spark, data_dir))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -40,7 +45,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n_email to n_phone count plainly written cases; ``spans`` adds disguised ones.
     """
-    found = read_table(spark, data_dir, "documents").select("doc_id", pii.find(F.col("text")).alias("found"))
+    found = _texts(spark, data_dir).select("doc_id", pii.find(F.col("text")).alias("found"))
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("found.plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -51,7 +56,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and digest of the text decoded from them."""
-    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), piece_model())
+    encoded = pieces.encode_texts(_texts(spark, data_dir), piece_model())
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
                           _sha256(F.col("decoded")).alias("decoded_sha256"))
@@ -59,7 +64,7 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a back-off model of six sevenths of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(F.col("doc_id"), 7) == 2
+    docs, held_out = _texts(spark, data_dir), id_remainder(F.col("doc_id"), 7) == 2
     table, totals = backoff_lm.train(docs.where(~held_out))
     return backoff_lm.score(docs, table, totals).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
@@ -68,7 +73,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether the quality rules keep it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _texts(spark, data_dir)
     cutoffs = quality_rules.learn_cutoffs(docs, read_table(spark, data_dir, "labels"))
     judged = quality_rules.judge(docs, cutoffs)
     return judged.select("row.doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines",
@@ -77,23 +82,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix takes from every document, with its source's size and target."""
-    mixed = mixing.mix(read_table(spark, data_dir, "documents"))
+    mixed = mixing.mix(_texts(spark, data_dir))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("takes") * F.col("size")).alias("taken"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every page."""
-    return read_table(spark, data_dir, "pages").select("page_id", html_text.page_text(F.col("html")).alias("text"))
+    return _texts(spark, data_dir, "pages").select("page_id", html_text.page_text(F.col("html")).alias("text"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL, with the rule that decided it, if any."""
-    return url_filter.judge(read_table(spark, data_dir, "pages"))
+    return url_filter.judge(_texts(spark, data_dir, "pages"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of good quality for every document; a quarter of the ids is held out from training."""
-    docs, held_out = read_table(spark, data_dir, "documents"), id_remainder(F.col("doc_id"), 4) == 2
+    docs, held_out = _texts(spark, data_dir), id_remainder(F.col("doc_id"), 4) == 2
     model = quality_classifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

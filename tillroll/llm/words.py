@@ -6,7 +6,7 @@ counts taken in Python and in Spark agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,6 +32,6 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string")) % divisor
 
 
-def packed(df: DataFrame) -> DataFrame:
-    """The rows as one struct column ``row``, so that added columns cannot clash with theirs."""
-    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers a thousand at a time: texts are long, and a worker holds a whole batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
