@@ -23,9 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import lower_words
+from tillroll.llm.words import lower_words, word_count
 from tillroll.operators.ordering import materialize
-from tillroll.session import shuffle_partitions
 
 END = np.uint64(0x5851F42D4C957F2D)
 PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -34,6 +33,8 @@ DISCOUNTED = 5
 #: Pairs seen less often count as unseen.
 LEAST_PAIRS = 2
 DOCS_PER_BATCH = 5_000
+#: A task holds the keys of a few buckets at once.
+TOKENS_PER_BUCKET = 4_000_000
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -75,6 +76,10 @@ def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return context * PAIR + word
 
 
+def bucket_count(total_tokens: int) -> int:
+    return max(1, -(-total_tokens // TOKENS_PER_BUCKET))
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), DOCS_PER_BATCH):
@@ -147,7 +152,7 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str,
     share = (1 - unknown) / ((total - removed) or 1)
     single = words.select("word", "count", (_discounted("count", factors) * share).alias("p"))
 
-    pairs = materialize(texts.mapInPandas(_pack_pairs(shuffle_partitions(docs.sparkSession)),
+    pairs = materialize(texts.mapInPandas(_pack_pairs(bucket_count(total)),
                                           "bucket int, context binary, word binary, count binary")
                         .groupBy("bucket").applyInPandas(_sum_pairs, "context long, word long, pair long, count long, types long"))
     pair_factors = discounts({r["count"]: r["types"] for r in pairs.where(F.col("count") <= DISCOUNTED + 1)
@@ -173,16 +178,16 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str,
 
 
 def _pack_lookups(buckets: int):
-    """Keys of all words and pairs of each batch of documents, in document order."""
+    """Distinct keys of the words and pairs of each document, with their counts."""
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), DOCS_PER_BATCH):
                 part = batch.iloc[at:at + DOCS_PER_BATCH]
                 texts = [tokens(t) for t in part["text"]]
-                keys = [np.concatenate((t, pair_keys(contexts(t), t))) for t in texts]
-                doc = np.repeat(part["id"].to_numpy(), [len(k) for k in keys])
-                keys = np.concatenate(keys)
-                yield _by_bucket(keys, buckets, keys=keys, docs=doc)
+                found = [np.unique(np.concatenate((t, pair_keys(contexts(t), t))), return_counts=True) for t in texts]
+                keys, times = (np.concatenate(column) for column in zip(*found))
+                doc = np.repeat(part["id"].to_numpy(), [len(k) for k, _ in found])
+                yield _by_bucket(keys, buckets, keys=keys, times=times.astype(np.int32), docs=doc)
     return packed
 
 
@@ -196,8 +201,9 @@ def _look_up(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
     sorted_keys = table["key"].to_numpy()[order]
     place = np.searchsorted(sorted_keys, keys).clip(max=len(order) - 1)
     found = sorted_keys[place] == keys
+    times = np.frombuffer(b"".join(rows["times"]), np.int32)[found]
     entry, doc = order[place[found]], doc[found]
-    sums = {c: np.bincount(doc, table[c].to_numpy()[entry], len(docs)) for c in ("value", "log_count", "known")}
+    sums = {c: np.bincount(doc, table[c].to_numpy()[entry] * times, len(docs)) for c in ("value", "log_count", "known")}
     return pd.DataFrame({"id": docs} | sums)
 
 
@@ -209,16 +215,16 @@ def score(docs: DataFrame, table: DataFrame, totals: dict[str, float], id_col: s
     probability by add-one word frequencies.  Rows that share an id are summed,
     rows without an id are left out.
     """
-    buckets = shuffle_partitions(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    lengths = materialize(texts.select("id", (word_count(F.col("text")) + 1).alias("n"))
+                          .groupBy("id").agg(F.sum("n").alias("n")))
+    buckets = bucket_count(lengths.agg(F.sum("n")).first()[0] or 0)
     high = F.shiftrightunsigned("key", 32)
     placed = table.withColumn("bucket", F.pmod(high, F.lit(buckets)).cast("int"))
-    sums = (texts.mapInPandas(_pack_lookups(buckets), "bucket int, keys binary, docs binary").groupBy("bucket")
+    sums = (texts.mapInPandas(_pack_lookups(buckets), "bucket int, keys binary, times binary, docs binary").groupBy("bucket")
             .cogroup(placed.groupBy("bucket"))
             .applyInPandas(_look_up, "id long, value double, log_count double, known double")
             .groupBy("id").agg(*[F.sum(c).alias(c) for c in ("value", "log_count", "known")]))
-    lengths = texts.select("id", (F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1)
-                           .cast("long").alias("n")).groupBy("id").agg(F.sum("n").alias("n"))
     evenly = float(np.log10(totals["train_tokens"] + totals["types"] + 1))
     value = lambda c: F.coalesce(c, F.lit(0.0))
     return lengths.join(sums, "id", "left").select(
