@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -78,3 +79,28 @@ def test_lateness_report_separates_redeliveries_from_corrections(spark):
     assert first_day.max_delay == 65 and first_day.p50_delay == 30.0 and first_day.late_1d == 0
     later = report[_d(60 * 24 * 20).date()]
     assert later.first_deliveries == 2 and later.late_1d == 1
+
+
+def test_lateness_is_the_same_for_one_and_several_batches_in_any_time_zone(spark):
+    """Deliveries that share an arrival time across a batch boundary do not bound each other."""
+    rows = [(1, _d(0), "1", 1, "A", "MUG", 1, _d(-30), 1.0, "7", "UK"),
+            (2, _d(60), "2", 1, "A", "MUG", 1, _d(60 * 24 * 9), 1.0, "7", "UK"),
+            (2, _d(60), "3", 1, "A", "MUG", 1, _d(-60), 1.0, "7", "UK"),
+            (3, _d(90), "4", 1, "A", "MUG", 1, _d(60 * 24 * 2 - 3 * 60), 1.0, "7", "UK")]
+    daily = {"daily": lambda current, late, days: stream_jobs.daily_revenue_from(current, late, days)}
+    found = []
+    zone = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        for cuts in ([rows], [rows[:2], rows[2:3], rows[3:]]):
+            root = tempfile.mkdtemp(prefix="run-late-")
+            job = stream_jobs.FeedStream(spark, root, daily, track_lateness=True)
+            for epoch, part in enumerate(cuts):
+                job.process(spark.createDataFrame(part, feed.FEED_SCHEMA), epoch)
+            state = feed.CommitLog(spark, root).latest()
+            found.append(sorted(map(tuple, spark.read.parquet(state["tables"]["daily"]).collect())))
+    finally:
+        os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
+        time.tzset()
+    assert found[0] == found[1] and sum(r[3] for r in found[0]) == 1

@@ -29,6 +29,27 @@ def test_clv_model_metrics_and_predictions_obey_their_laws(spark, mid_dir):
         assert a.predicted_clv_90d >= b.predicted_clv_90d and a.clv_decile <= b.clv_decile
 
 
+def test_stopping_waits_for_its_patience():
+    from tillroll.plans.models import rounds_to_keep
+    curve = [9, 8, 8.5, 8.4, 7, 7.1, 7.2, 7.3, 6]
+    assert rounds_to_keep(curve, 3) == (5, True)
+    assert rounds_to_keep(curve, 4) == (9, False)
+    assert rounds_to_keep([5.0], 3) == (1, False)
+
+
+def test_a_saved_model_scores_as_before_and_health_needs_it(spark, mid_dir, tmp_path):
+    from tillroll.plans import models as mp
+    from tillroll.plans.workspace import Workspace
+    ws = Workspace.of(spark, mid_dir)
+    trained = ws.clv_model
+    assert trained.model.getNumTrees > 4
+    loaded = mp.load_model(spark, f"{ws.scratch}/models/clv")
+    score = lambda m: sorted((r.CustomerID, r.prediction) for r in m.model.transform(ws.training_frame).collect())
+    assert score(loaded) == score(trained) and loaded.names == trained.names
+    assert mp.model_is_readable(spark, f"{ws.scratch}/models/clv")
+    assert not mp.model_is_readable(spark, str(tmp_path))
+
+
 def test_churn_model_metrics_threshold_and_predictions(spark, mid_dir):
     m = {r.metric: r.value for r in jobs.churn_model(spark, mid_dir).collect()}
     assert all(0 <= v <= 1 for v in m.values())

@@ -370,7 +370,7 @@ def churn_predictions(spark, data_dir):
 def tree_contributions(spark, data_dir):
     """Per-customer, per-input TreeSHAP contributions of the CLV model (log-revenue margin)."""
     ws = _ws(spark, data_dir)
-    return model_plan.tree_contributions(ws.clv_model, ws.matrix, spark, ws.scratch, "clv")
+    return model_plan.tree_contributions(ws.clv_model, ws.matrix, spark, ws.scratch, "clv").drop("pos")
 
 
 

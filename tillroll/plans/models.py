@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -38,11 +40,45 @@ def training_frame(matrix: DataFrame, features: DataFrame, split: DataFrame) ->
 
 
 def _gbt_params(p: dict) -> dict:
-    """Spark GBT settings; early stopping ends at the first round that does not lower validation error."""
-    return dict(maxIter=p["rounds"], maxDepth=p["depth"], stepSize=p["learning_rate"],
+    return dict(maxDepth=p["depth"], stepSize=p["learning_rate"],
                 subsamplingRate=p["subsample"], featureSubsetStrategy=str(p["colsample"]),
-                minInstancesPerNode=p["min_rows_per_leaf"], seed=config.SPLIT_SEED,
-                validationIndicatorCol="is_validation", validationTol=0.0, featuresCol="vec")
+                minInstancesPerNode=p["min_rows_per_leaf"], seed=config.SPLIT_SEED, featuresCol="vec")
+
+
+def rounds_to_keep(errors: list[float], patience: int) -> tuple[int, bool]:
+    """Rounds up to the lowest validation error, and whether ``patience`` rounds without gain followed."""
+    best = 0
+    for n, error in enumerate(errors):
+        if error < errors[best]:
+            best = n
+        elif n - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
+def fit_with_patience(estimator, train: DataFrame, rounds: int, patience: int):
+    """Boost until ``patience`` rounds bring no gain on the validation rows, and keep the best rounds.
+
+    Spark's own early stopping ends at the first round without gain.  Boosting
+    is repeatable, so a longer run starts with the same trees: runs grow until
+    the stopping rule applies, and the last one ends at the best round.
+    """
+    fitting, validation = train.where(~F.col("is_validation")).cache(), train.where("is_validation").cache()
+    if validation.isEmpty():
+        return estimator.copy({estimator.maxIter: rounds}).fit(fitting)
+    tried = min(rounds, 2 * patience)
+    while True:
+        model = estimator.copy({estimator.maxIter: tried}).fit(fitting)
+        loss = ["squared"] if isinstance(estimator, GBTRegressor) else []
+        kept, stopped = rounds_to_keep(model.evaluateEachIteration(validation, *loss), patience)
+        if stopped or tried == rounds:
+            break
+        tried = min(rounds, 2 * tried)
+    if kept < tried:
+        model = estimator.copy({estimator.maxIter: kept}).fit(fitting)
+    fitting.unpersist()
+    validation.unpersist()
+    return model
 
 
 @dataclass
@@ -56,7 +92,8 @@ class TrainedModel:
 def train_clv(frame: DataFrame, names: list[str], params: dict = config.CLV_PARAMS) -> TrainedModel:
     """Regressor on log(1 + revenue); test metrics against the training-median baseline."""
     train = frame.where(F.col("split") == "train").withColumn("label", F.log1p("target_revenue_90d"))
-    model = GBTRegressor(labelCol="label", **_gbt_params(params)).fit(train)
+    model = fit_with_patience(GBTRegressor(labelCol="label", **_gbt_params(params)), train,
+                              params["rounds"], params["early_stop"])
     test = (model.transform(frame.where(F.col("split") == "test"))
             .select(F.col("target_revenue_90d").alias("actual"),
                     F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted")))
@@ -76,7 +113,8 @@ def train_churn(frame: DataFrame, names: list[str], params: dict = config.CHURN_
     counts = train.agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).first()
     pos_weight = counts["neg"] / counts["pos"] if counts["pos"] else 1.0
     train = train.withColumn("weight", F.when(F.col("label") == 1, F.lit(pos_weight)).otherwise(1.0))
-    model = GBTClassifier(labelCol="label", weightCol="weight", **_gbt_params(params)).fit(train)
+    model = fit_with_patience(GBTClassifier(labelCol="label", weightCol="weight", **_gbt_params(params)), train,
+                              params["rounds"], params["early_stop"])
     scored = (model.transform(frame.where(F.col("split") == "test"))
               .select(F.col("target_purchased_90d").alias("label"),
                       vector_to_array("probability")[1].alias("score")))
@@ -112,6 +150,14 @@ def load_model(spark: SparkSession, path: str) -> TrainedModel:
     return TrainedModel(model, meta["feature_names"], metrics, meta["threshold"])
 
 
+def model_is_readable(spark: SparkSession, path: str) -> bool:
+    """Whether a model saved by ``save_model`` can be loaded."""
+    try:
+        return bool(load_model(spark, path).model.getNumTrees)
+    except (PySparkException, Py4JJavaError):
+        return False
+
+
 def clv_predictions(trained: TrainedModel, frame: DataFrame, segments: DataFrame, features: DataFrame) -> DataFrame:
     scored = trained.model.transform(frame).select(
         "CustomerID", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_clv_90d"))

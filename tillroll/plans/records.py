@@ -18,6 +18,7 @@ from tillroll.functions import round_half_up
 from tillroll.plans.basket import cross_sell_lookup
 from tillroll.plans.explain import driver_lists
 from tillroll.plans.strategy import playbook
+from tillroll.plans.models import model_is_readable
 from tillroll.sources.tables import table_exists
 
 RECORD_SCHEMA = T.StructType([
@@ -204,10 +205,10 @@ def example_report(records: DataFrame) -> DataFrame:
 
 
 def health_status(spark, records_path: str, model_paths: list[str]) -> DataFrame:
-    """'ok' when the records table exists and is non-empty; whether every model is readable."""
+    """'ok' when the records table exists and is non-empty; whether every saved model can be loaded."""
     n = 0
     if table_exists(spark, records_path):
         n = spark.read.parquet(records_path).count()
-    models = all(table_exists(spark, f"{p.rstrip('/')}/metadata") for p in model_paths) if model_paths else False
+    models = bool(model_paths) and all(model_is_readable(spark, p) for p in model_paths)
     return spark.createDataFrame([("ok" if n > 0 else "unavailable", n, models)],
                                  "status string, n_customers bigint, models_loaded boolean")

@@ -66,9 +66,8 @@ class Workspace:
     @cached_property
     def snapshot(self) -> Column:
         """The snapshot time, evaluated once (one timestamp) and used as a literal."""
-        value = self.customer_sales.select(feat_plan.snapshot_date(self.customer_sales)).first()
-        value = value[0] if value is not None else None
-        return F.lit(value).cast("timestamp")
+        value = self.customer_sales.select(F.unix_micros(feat_plan.snapshot_date(self.customer_sales))).first()
+        return F.timestamp_micros(F.lit(value[0] if value is not None else None).cast("long"))
 
     @cached_property
     def feature_build(self) -> feat_plan.FeatureBuild:

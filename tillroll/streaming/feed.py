@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,13 +144,12 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
 def feed_lateness_report(deliveries: DataFrame) -> DataFrame:
     """Per day of arrival: deliveries, first deliveries, redeliveries, corrections and delays.
 
-    A key's earlier delivery is found with the skew-safe ordering operator, so
-    a line delivered very many times does not gather in one task.
+    A line is delivered a handful of times, so its deliveries lie in one small window.
     """
-    from tillroll.operators.ordering import exact_quantiles, previous_in_group
+    from tillroll.operators.ordering import exact_quantiles
 
-    order = ["received_at", "batch_id", "Quantity", "Price", "Description"]
-    with_prev = previous_in_group(deliveries, KEY, order, ["received_at"] + VALUE_COLUMNS)
+    line = Window.partitionBy(*KEY).orderBy("received_at", "batch_id", "Quantity", "Price", "Description")
+    with_prev = deliveries.select("*", *[F.lag(c).over(line).alias(f"prev_{c}") for c in ["received_at"] + VALUE_COLUMNS])
     same = F.lit(True)
     for c in VALUE_COLUMNS:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))

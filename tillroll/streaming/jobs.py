@@ -31,20 +31,38 @@ from tillroll.streaming.feed import (
 LATENESS_DAYS = 7
 
 
-def lateness_bound(deliveries: DataFrame, prior_max: Column | None = None) -> DataFrame:
-    """Per distinct received_at: the latest InvoiceDate among deliveries received strictly before."""
-    per = deliveries.groupBy("received_at").agg(F.max("InvoiceDate").alias("_mx"))
+def lateness_bound(deliveries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per distinct received_at: the latest InvoiceDate among deliveries received strictly before.
+
+    ``earlier`` sums up what came before these deliveries, see ``arrivals_so_far``.
+    """
+    seen = deliveries.select("received_at", "InvoiceDate")
+    per = (seen if earlier is None else seen.unionByName(earlier)).groupBy("received_at").agg(
+        F.max("InvoiceDate").alias("_mx"))
     ordered = with_global_order(per, ["received_at"], position="_p", running_max={"_rm": "_mx"})
     prev = ordered.select((F.col("_p") + 1).alias("_p"), F.col("_rm").alias("_wm"))
-    bound = ordered.join(prev, "_p", "left").select("received_at", "_wm")
-    if prior_max is not None:
-        bound = bound.withColumn("_wm", F.greatest(F.col("_wm"), prior_max))
-    return bound
+    return ordered.join(prev, "_p", "left").select("received_at", "_wm")
 
 
-def flag_late(deliveries: DataFrame, prior_max: Column | None = None, days: int = LATENESS_DAYS) -> DataFrame:
+def arrivals_so_far(deliveries: DataFrame, earlier: list[list[int]]) -> list[list[int]]:
+    """At most two pairs (received_at, latest InvoiceDate), in microseconds: the last arrival time and all before it.
+
+    The two are kept apart because later deliveries may share the last arrival time, and count as received with it.
+    """
+    received, date = F.unix_micros("received_at"), F.unix_micros("InvoiceDate")
+    last = max([deliveries.agg(F.max(received)).first()[0] or 0, *(r for r, _ in earlier)])
+    new = deliveries.agg(F.max(F.when(received < last, received)), F.max(F.when(received < last, date)),
+                         F.max(F.when(received == last, date))).first()
+    pairs = [*earlier, [new[0], new[1]], [last, new[2]]]
+    before = [(r, d) for r, d in pairs if r is not None and d is not None and r < last]
+    now = [d for r, d in pairs if r == last and d is not None]
+    return ([[max(r for r, _ in before), max(d for _, d in before)]] if before else []) + (
+        [[last, max(now)]] if now else [])
+
+
+def flag_late(deliveries: DataFrame, earlier: DataFrame | None = None, days: int = LATENESS_DAYS) -> DataFrame:
     """late = InvoiceDate more than ``days`` before the bound of earlier-received deliveries."""
-    bound = lateness_bound(deliveries, prior_max)
+    bound = lateness_bound(deliveries, earlier)
     late = F.coalesce(F.col("InvoiceDate") < F.col("_wm") - F.make_dt_interval(F.lit(days)), F.lit(False))
     return deliveries.join(bound, "received_at", "left").withColumn("late", late).drop("_wm")
 
@@ -135,10 +153,11 @@ class FeedStream:
             return
         number = 0 if last is None else last["number"] + 1
         new = batch.select(*[f.name for f in FEED_SCHEMA.fields])
-        prior_max = None if last is None or last.get("max_invoice_date") is None else \
-            F.lit(last["max_invoice_date"]).cast("timestamp")
+        arrivals = [] if last is None else last["arrivals"]
         if self.track_lateness:
-            new = flag_late(new, prior_max)
+            earlier = spark.createDataFrame(arrivals, "received long, date long").select(
+                F.timestamp_micros("received").alias("received_at"), F.timestamp_micros("date").alias("InvoiceDate"))
+            new = flag_late(new, earlier)
         else:
             new = new.withColumn("late", F.lit(False))
         applied = new.where(~F.col("late"))
@@ -172,11 +191,8 @@ class FeedStream:
         for name, build in self.outputs.items():
             build(**state_tables).write.mode("overwrite").parquet(f"{folder}/{name}")
             tables[name] = f"{folder}/{name}"
-        batch_max = batch.agg(F.max("InvoiceDate")).first()[0]
-        prev_max = None if last is None else last.get("max_invoice_date")
-        maxes = [m for m in (batch_max.isoformat(sep=" ") if batch_max else None, prev_max) if m]
         log.commit({"number": number, "epoch": epoch, "tables": tables, "manifest": manifest,
-                    "max_invoice_date": max(maxes) if maxes else None})
+                    "arrivals": arrivals_so_far(batch, arrivals) if self.track_lateness else []})
 
     def run(self, source_path: str, checkpoint: str) -> dict:
         """Process everything available now, then stop (rerun to resume from the checkpoint)."""
