@@ -109,7 +109,8 @@ def fit_index(vectors: DataFrame, cosine: float, recall: float, sample: int = 20
     """Codebooks from at most ``sample`` vectors, and the reach that gives the target recall.
 
     ``probes`` vectors are compared with all others, in blocks, and the reach is the distance
-    within which the wanted share of their true partners lies.  It never exceeds what the cosine
+    within which the wanted share of their true partners lies, and half as much again, as a sample
+    misses the farthest pairs.  It never exceeds what the cosine
     allows, where every partner is found.  The number of cells grows with the table.
     """
     turn = F.xxhash64("id")
@@ -140,7 +141,7 @@ def fit_index(vectors: DataFrame, cosine: float, recall: float, sample: int = 20
              .groupBy("step").agg(F.sum("pairs").alias("pairs")).orderBy("step").toPandas())
     if len(steps):
         reached = steps["pairs"].cumsum() / steps["pairs"].sum()
-        most = min(most, most * (int(steps["step"][(reached >= recall).idxmax()]) + 1) / 1000)
+        most = min(most, 1.5 * most * (int(steps["step"][(reached >= recall).idxmax()]) + 1) / 1000)
     return MultiIndex(index.first, index.second, most)
 
 
@@ -169,7 +170,7 @@ def _verify(cosine: float):
     return verified
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.999) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 1.0) -> DataFrame:
     """(id, links, root): partners of each vector of a cell, weighted by copies, and a link towards their group.
 
     ``vectors`` has distinct vectors: id, vector, copies.  A vector has a row per
@@ -200,7 +201,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.999)
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    cosine: float = 0.9, recall: float = 0.999) -> DataFrame:
+                    cosine: float = 0.9, recall: float = 1.0) -> DataFrame:
     """(id, n_links, component_id, kept) per vector.
 
     n_links counts other vectors linked directly, component_id is the smallest

@@ -117,8 +117,8 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "page_i
     host, path = url_parts(F.col(url_col))
     parsed = materialize(pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
                          .withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)))
-    counts = (pages.select(F.explode(page_words(F.col(html_col))).alias("word"))
-              .where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count())
+    counts = materialize(pages.select(F.explode(page_words(F.col(html_col))).alias("word"))
+                         .where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count())
     # Pages of one host and kind of path share their words, so each is judged once.
     place = parsed.select("host", F.regexp_extract_all(
         F.translate("path", UPPER, LOWER), F.lit("[a-z]+"), F.lit(0)).alias("path_words"), "rule.verdict")
