@@ -7,10 +7,10 @@ weights make each context's probabilities sum to one.
 
 The recursion unrolls into sums of table entries: every token adds its word's
 log-probability and the log back-off weight it has as a context, and every
-known pair adds what it gains over backing off.  So a text is scored by looking
-up its words and pairs, wherever the tables' partitions lie.  Words and pairs
-are 64-bit hashes, and travel as packed columns of one row per bucket and batch
-of documents, which keeps the exchange near eight bytes a token.
+known pair adds what it gains over backing off.  Each task holds the most
+frequent entries, whose number is bounded, and adds them up where the text is;
+keys of the others go to the bucket of the table that may hold them.  Words and
+pairs are 64-bit hashes, and travel as packed columns of one row per bucket.
 """
 
 from __future__ import annotations
@@ -20,21 +20,26 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import lower_words, word_count
-from tillroll.operators.ordering import materialize
+from tillroll.llm.words import lower_words, written
 
 END = np.uint64(0x5851F42D4C957F2D)
-PAIR = np.uint64(0x9E3779B97F4A7C15)
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 #: Pairs seen less often count as unseen.
 LEAST_PAIRS = 2
-DOCS_PER_BATCH = 5_000
+#: Words that are numbered, so that a pair of them takes four bytes; joins broadcast them.
+COMMON_WORDS = 65_536
+#: Table entries that every scoring task holds.
+COMMON_ENTRIES = 2_000_000
+#: Tokens that a task packs at a time.
+CHUNK_TOKENS = 2_000_000
 #: A task holds the keys of a few buckets at once.
-TOKENS_PER_BUCKET = 4_000_000
+TOKENS_PER_BUCKET = 6_000_000
+SUMS = ("n", "value", "log_count", "known")
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -43,11 +48,6 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)), END)
 
 
-def contexts(words: np.ndarray) -> np.ndarray:
-    """The token before each; the end stands before the first."""
-    return np.concatenate((words[-1:], words[:-1]))
-
-
 def discounts(times: dict[int, int]) -> np.ndarray:
     """Factor for each count up to DISCOUNTED, from how many types have each count.
 
@@ -64,28 +64,87 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return factors
 
 
-def _discounted(count: str, factors: np.ndarray):
+def _discounted(count: str, factors: np.ndarray) -> Column:
     """Discounted value of a count column."""
     small = F.element_at(F.array(*[F.lit(float(f)) for f in factors[1:]]),
                          F.least(F.col(count), F.lit(DISCOUNTED)).cast("int"))
     return F.col(count) * F.when(F.col(count) <= DISCOUNTED, small).otherwise(1.0)
 
 
+def _level() -> Column:
+    """Counts on a logarithmic scale of a few hundred steps at most."""
+    return F.floor(F.log2("count") * 8)
+
+
+def _frequent(counted: DataFrame, most: int) -> Column:
+    """Condition that the most frequent rows meet, ``most`` of them or fewer."""
+    least, rows = 1_000, 0
+    for r in counted.groupBy(_level().alias("level")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("level")).collect():
+        rows += r["rows"]
+        if rows > most:
+            break
+        least = r["level"]
+    return _level() >= least
+
+
+def _types_by_count(counted: DataFrame, types: Column) -> dict[int, int]:
+    return {r["count"]: r["types"] for r in counted.where(F.col("count") <= DISCOUNTED + 1)
+            .groupBy("count").agg(types.alias("types")).collect()}
+
+
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for a pair of hashes."""
-    return context * PAIR + word
+    """One hash for a pair of hashes: the first turned by a bit, against the second."""
+    return (context << np.uint64(1) | context >> np.uint64(63)) ^ word
 
 
-def bucket_count(total_tokens: int) -> int:
-    return max(1, -(-total_tokens // TOKENS_PER_BUCKET))
+def _pair_key() -> Column:
+    turned = F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63))
+    return turned.bitwiseXOR(F.col("word"))
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _bucket_count(texts: DataFrame) -> int:
+    """Buckets for the keys of these texts, at six bytes a token."""
+    return max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * TOKENS_PER_BUCKET)))
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids and lengths of some texts, all their tokens, and the place of each token's context.
+
+    The end stands before a text's first word.
+    """
+    ids, texts, size = [], [], 0
+
+    def chunk():
+        lengths = np.array([len(t) for t in texts])
+        ends = np.cumsum(lengths)
+        before = np.arange(-1, size - 1)
+        before[ends - lengths] = ends - 1
+        return np.array(ids, np.int64), lengths, np.concatenate(texts), before
+
     for batch in batches:
-        for at in range(0, len(batch), DOCS_PER_BATCH):
-            found = np.concatenate([tokens(t) for t in batch["text"].iloc[at:at + DOCS_PER_BATCH]])
-            words, count = np.unique(found, return_counts=True)
-            yield pd.DataFrame({"word": words.view(np.int64), "count": count})
+        for doc, text in zip(batch["id"], batch["text"]):
+            ids.append(doc)
+            texts.append(tokens(text))
+            size += len(texts[-1])
+            if size >= CHUNK_TOKENS:
+                yield chunk()
+                ids, texts, size = [], [], 0
+    if texts:
+        yield chunk()
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for _, _, word, _ in _chunks(batches):
+        words, count = np.unique(word, return_counts=True)
+        yield pd.DataFrame({"word": words.view(np.int64), "count": count})
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in a sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.searchsorted(table, keys).clip(max=len(table) - 1)
+    return place, table[place] == keys
 
 
 def _by_bucket(by: np.ndarray, buckets: int, **columns: np.ndarray) -> pd.DataFrame:
@@ -94,117 +153,158 @@ def _by_bucket(by: np.ndarray, buckets: int, **columns: np.ndarray) -> pd.DataFr
     order = np.argsort(bucket, kind="stable")
     found, start = np.unique(bucket[order], return_index=True)
     return pd.DataFrame({"bucket": found} | {
-        name: [part.tobytes() for part in np.split(column[order], start[1:])] for name, column in columns.items()})
+        name: [part.tobytes() for part in np.split(column[order], start)[1:]] for name, column in columns.items()})
 
 
-def _pack_pairs(buckets: int):
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), DOCS_PER_BATCH):
-                texts = [tokens(t) for t in batch["text"].iloc[at:at + DOCS_PER_BATCH]]
-                pairs = np.rec.fromarrays([np.concatenate([contexts(t) for t in texts]), np.concatenate(texts)],
-                                          names="context,word")
-                order = np.lexsort((pairs.word, pairs.context))
-                context, word, count = _run_lengths(pairs.context[order], pairs.word[order])
-                yield _by_bucket(context, buckets, context=context, word=word, count=count)
-    return packed
+def _distinct(keys: np.ndarray, count: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Place of one of each key, in the order of keys, and its (summed) count."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), ordered[1:] != ordered[:-1])))
+    times = np.diff(np.append(first, len(keys))) if count is None else np.add.reduceat(count[order], first, dtype=np.int64) if len(first) else count
+    return order[first], times
 
 
-def _run_lengths(context: np.ndarray, word: np.ndarray, count: np.ndarray | None = None):
-    """Sorted pairs made distinct, with their (summed) counts."""
-    first = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
-    if count is None:
-        return context[first], word[first], np.diff(np.append(first, len(word))).astype(np.int32)
-    return context[first], word[first], np.add.reduceat(count, first, dtype=np.int64)
+def _pack_pairs(common: np.ndarray, buckets: int):
+    """Pairs with their counts: two 16-bit numbers if both words are common, else two hashes."""
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, _, word, before in _chunks(batches):
+            number, short = _find(common, word)
+            short &= short[before]
+            numbers = (number[before[short]] << 16 | number[short]).astype(np.uint32)
+            numbers, count = np.unique(numbers, return_counts=True)
+            yield _by_bucket(numbers * SPREAD, buckets, pairs=numbers, count=count.astype(np.int32)).assign(short=True)
+            pairs = np.stack((word[before[~short]], word[~short]), axis=1)
+            keys = pair_keys(pairs[:, 0], pairs[:, 1])
+            one, count = _distinct(keys)
+            yield _by_bucket(keys[one], buckets, pairs=pairs[one], count=count.astype(np.int32)).assign(short=False)
+    return packed
 
 
-def _sum_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+def _sum_pairs(common: np.ndarray):
     """Pairs of one bucket with their counts; those below LEAST_PAIRS only as a number of types."""
-    context, word = (np.frombuffer(b"".join(rows[c]), np.uint64) for c in ("context", "word"))
-    count = np.frombuffer(b"".join(rows["count"]), np.int32)
-    order = np.lexsort((word, context))
-    context, word, count = _run_lengths(context[order], word[order], count[order])
-    kept = count >= LEAST_PAIRS
-    pairs = pd.DataFrame({"context": context[kept].view(np.int64), "word": word[kept].view(np.int64),
-                          "pair": pair_keys(context[kept], word[kept]).view(np.int64), "count": count[kept],
-                          "types": 1})
-    rare = pd.DataFrame({"context": [0], "word": [0], "pair": [0], "count": [1], "types": [int((~kept).sum())]})
-    return pd.concat([pairs, rare], ignore_index=True)
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        found, rare = [], 0
+        for short, part in rows.groupby("short"):
+            packed, count = b"".join(part["pairs"]), np.frombuffer(b"".join(part["count"]), np.int32)
+            pairs = np.frombuffer(packed, np.uint32) if short else np.frombuffer(packed, np.uint64).reshape(-1, 2)
+            one, count = _distinct(pairs if short else pair_keys(pairs[:, 0], pairs[:, 1]), count)
+            kept = count >= LEAST_PAIRS
+            rare += int((~kept).sum())
+            pairs = pairs[one[kept]]
+            pairs = np.stack((common[pairs >> 16], common[pairs & 0xFFFF]), axis=1) if short else pairs
+            found.append(pd.DataFrame({"context": pairs[:, 0].view(np.int64), "word": pairs[:, 1].view(np.int64),
+                                       "count": count[kept], "types": 1}))
+        return pd.concat([*found, pd.DataFrame({"context": [0], "word": [0], "count": [1], "types": [rare]})])
+    return summed
+
+
+def _join_words(rows: DataFrame, words: DataFrame, on: str) -> DataFrame:
+    """Join to a table of words: the common ones, which most rows have, by broadcast and the others by shuffle."""
+    words = words.withColumnRenamed("word", on)
+    common = words.where("common").drop("common")
+    other = rows.join(F.broadcast(common.select(on)), on, "left_anti").join(words.where("not common").drop("common"), on)
+    return rows.join(F.broadcast(common), on).unionByName(other)
 
 
 def train(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str, float]]:
-    """Lookup table (key, value, log_count, known) and totals of a model of these texts.
+    """Lookup table (key, value, log_count, common) and totals of a model of these texts.
 
-    ``value`` is what a word or pair adds to a text's log10 probability.  Totals
-    are train_tokens, types and unknown, the log10 probability of an unseen word.
+    ``value`` is what a word or pair adds to a text's log10 probability, and
+    ``log_count`` is 0 for pairs.  The most frequent entries are marked as common.
+    Totals are train_tokens, types and unknown, the log10 probability of an unseen word.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
-    words = materialize(texts.mapInPandas(_count_words, "word long, count long")
-                        .groupBy("word").agg(F.sum("count").alias("count")))
-    by_count = {r["times"]: r["types"] for r in words.groupBy(
-        F.least("count", F.lit(DISCOUNTED + 1)).alias("times")).agg(F.count(F.lit(1)).alias("types")).collect()}
-    exact = {r["count"]: r["types"] for r in words.where(F.col("count") <= DISCOUNTED + 1)
-             .groupBy("count").agg(F.count(F.lit(1)).alias("types")).collect()}
-    total, types = words.agg(F.sum("count")).first()[0] or 0, sum(by_count.values())
+    texts = docs.select(F.lit(0).cast("long").alias("id"), F.col(text_col).alias("text"))
+    words = written(texts.mapInPandas(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
+    total, types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    exact = _types_by_count(words, F.count(F.lit(1)))
     factors = discounts(exact)
     removed = sum(r * n * (1 - factors[r]) for r, n in exact.items() if r <= DISCOUNTED)
     unknown = max(removed, 1.0) / (total + 1)
     share = (1 - unknown) / ((total - removed) or 1)
-    single = words.select("word", "count", (_discounted("count", factors) * share).alias("p"))
-
-    pairs = materialize(texts.mapInPandas(_pack_pairs(bucket_count(total)),
-                                          "bucket int, context binary, word binary, count binary")
-                        .groupBy("bucket").applyInPandas(_sum_pairs, "context long, word long, pair long, count long, types long"))
-    pair_factors = discounts({r["count"]: r["types"] for r in pairs.where(F.col("count") <= DISCOUNTED + 1)
-                              .groupBy("count").agg(F.sum("types").alias("types")).collect()})
+    single = words.select("word", "count", (_discounted("count", factors) * share).alias("p"),
+                          _frequent(words, COMMON_WORDS).alias("common"))
+
+    common = np.sort(_column(single.where("common"), "word").view(np.uint64))
+    pairs = written(texts.mapInPandas(_pack_pairs(common, _bucket_count(texts)),
+                                      "bucket int, pairs binary, count binary, short boolean")
+                    .groupBy("bucket").applyInPandas(_sum_pairs(common), "context long, word long, count long, types long"))
+    pair_factors = discounts(_types_by_count(pairs, F.sum("types")))
+    seen = _join_words(pairs.where(F.col("count") >= LEAST_PAIRS).drop("types"), single.drop("count"), "word").withColumn(
+        "after", _discounted("count", pair_factors))
     # One event more than was seen leaves every context some weight for backing off.
-    followed = single.select(F.col("word").alias("context"), (F.col("count") + 1).alias("events"))
-    seen = (pairs.where(F.col("count") >= LEAST_PAIRS).join(single.select("word", "p"), "word")
-            .join(followed, "context")
-            .select("context", "pair", "p", (_discounted("count", pair_factors) / F.col("events")).alias("after")))
-    seen = materialize(seen)
-    backoff = seen.groupBy("context").agg(
-        F.log10((1 - F.sum("after")) / F.greatest(1 - F.sum("p"), F.lit(1e-12))).alias("weight"))
-    word_values = single.join(backoff, single["word"] == backoff["context"], "left").select(
-        F.col("word").alias("key"),
-        (F.log10("p") + F.coalesce("weight", F.lit(0.0)) - F.lit(float(np.log10(unknown)))).alias("value"),
-        F.log10(F.col("count") + 1).alias("log_count"), F.lit(1).alias("known"))
-    pair_values = seen.join(backoff, "context").select(
-        F.col("pair").alias("key"),
-        (F.log10("after") - F.col("weight") - F.log10("p")).alias("value"),
-        F.lit(0.0).alias("log_count"), F.lit(0).alias("known"))
+    events = F.col("count") + 1
+    backoff = seen.groupBy(F.col("context").alias("word")).agg(F.sum("after").alias("after"), F.sum("p").alias("alone"))
+    weight = F.log10((1 - F.col("after") / events) / F.greatest(1 - F.col("alone"), F.lit(1e-12)))
+    single = written(single.join(backoff, "word", "left").select(
+        "word", "count", "p", "common", F.coalesce(weight, F.lit(0.0)).alias("weight")))
+
+    frequent = _frequent(words.select("count").union(pairs.where(F.col("count") >= LEAST_PAIRS).select("count")), COMMON_ENTRIES)
+    contexts = single.select("word", "common", (F.log10(events) + F.col("weight")).alias("before"))
+    word_values = single.select(
+        F.col("word").alias("key"), (F.log10("p") + F.col("weight") - F.lit(float(np.log10(unknown)))).alias("value"),
+        F.log10(events).alias("log_count"), frequent.alias("common"))
+    pair_values = _join_words(seen, contexts, "context").select(
+        _pair_key().alias("key"), (F.log10("after") - F.col("before") - F.log10("p")).alias("value"),
+        F.lit(0.0).alias("log_count"), frequent.alias("common"))
     return word_values.unionByName(pair_values), {
         "train_tokens": total, "types": types, "unknown": float(np.log10(unknown))}
 
 
-def _pack_lookups(buckets: int):
-    """Distinct keys of the words and pairs of each document, with their counts."""
+def _column(rows: DataFrame, name: str) -> np.ndarray:
+    return rows.select(name).toArrow()[name].to_numpy()
+
+
+def _pack_lookups(common, buckets: int):
+    """What common entries add to each text, and the keys of other words and pairs."""
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), DOCS_PER_BATCH):
-                part = batch.iloc[at:at + DOCS_PER_BATCH]
-                texts = [tokens(t) for t in part["text"]]
-                found = [np.unique(np.concatenate((t, pair_keys(contexts(t), t))), return_counts=True) for t in texts]
-                keys, times = (np.concatenate(column) for column in zip(*found))
-                doc = np.repeat(part["id"].to_numpy(), [len(k) for k, _ in found])
-                yield _by_bucket(keys, buckets, keys=keys, times=times.astype(np.int32), docs=doc)
+        table, values, log_counts = common.value
+        for ids, lengths, word, before in _chunks(batches):
+            keys = np.concatenate((word, pair_keys(word[before], word)))
+            doc = np.tile(np.repeat(np.arange(len(ids)), lengths), 2)
+            order = np.argsort(keys)
+            place, there = _find(table, keys[order])
+            place, of = place[there], doc[order[there]]
+            sums = np.stack((lengths, *_sums(of, values[place], log_counts[place], len(ids))), axis=1)
+            yield _by_bucket(ids.view(np.uint64) * SPREAD, buckets, docs=ids, sums=sums).assign(keys=b"")
+            rest = np.ones(len(keys), bool)
+            rest[order[there]] = False
+            yield _by_bucket(keys[rest], buckets, docs=ids[doc[rest]], keys=keys[rest]).assign(sums=b"")
     return packed
 
 
-def _look_up(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-    """Sums of the table's entries per document, for one bucket of keys."""
-    if rows.empty or table.empty:
-        return pd.DataFrame({"id": [], "value": [], "log_count": [], "known": []})
-    keys = np.frombuffer(b"".join(rows["keys"]), np.int64)
-    docs, doc = np.unique(np.frombuffer(b"".join(rows["docs"]), np.int64), return_inverse=True)
-    order = np.argsort(table["key"].to_numpy())
-    sorted_keys = table["key"].to_numpy()[order]
-    place = np.searchsorted(sorted_keys, keys).clip(max=len(order) - 1)
-    found = sorted_keys[place] == keys
-    times = np.frombuffer(b"".join(rows["times"]), np.int32)[found]
-    entry, doc = order[place[found]], doc[found]
-    sums = {c: np.bincount(doc, table[c].to_numpy()[entry] * times, len(docs)) for c in ("value", "log_count", "known")}
-    return pd.DataFrame({"id": docs} | sums)
+def _sums(doc: np.ndarray, value: np.ndarray, log_count: np.ndarray, docs: int) -> list[np.ndarray]:
+    """Sums of value, log_count and known words per document."""
+    return [np.bincount(doc, column, docs) for column in (value, log_count, log_count > 0)]
+
+
+def _look_up(buckets: int):
+    """Add the table's entries for one bucket of keys, and pack the sums by document."""
+    def looked_up(rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        ready = rows["keys"].map(len) == 0
+        docs, sums = _unpack_sums(rows[ready])
+        keys = np.frombuffer(b"".join(rows["keys"]), np.int64)
+        table = table.sort_values("key")
+        place, there = _find(table["key"].to_numpy(), keys)
+        place = place[there]
+        ids, of = np.unique(np.frombuffer(b"".join(rows["docs"][~ready]), np.int64)[there], return_inverse=True)
+        found = _sums(of, table["value"].to_numpy()[place], table["log_count"].to_numpy()[place], len(ids))
+        docs = np.concatenate((docs, ids))
+        sums = np.concatenate((sums, np.stack((np.zeros(len(ids)), *found), axis=1)))
+        return _by_bucket(docs.view(np.uint64) * SPREAD, buckets, docs=docs, sums=sums)
+    return looked_up
+
+
+def _unpack_sums(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return (np.frombuffer(b"".join(rows["docs"]), np.int64),
+            np.frombuffer(b"".join(rows["sums"]), np.float64).reshape(-1, len(SUMS)))
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per document from the packed sums of all buckets."""
+    docs, sums = _unpack_sums(rows)
+    ids, of = np.unique(docs, return_inverse=True)
+    return pd.DataFrame({"id": ids} | {name: np.bincount(of, column, len(ids)) for name, column in zip(SUMS, sums.T)})
 
 
 def score(docs: DataFrame, table: DataFrame, totals: dict[str, float], id_col: str = "doc_id",
@@ -215,19 +315,19 @@ def score(docs: DataFrame, table: DataFrame, totals: dict[str, float], id_col: s
     probability by add-one word frequencies.  Rows that share an id are summed,
     rows without an id are left out.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lengths = materialize(texts.select("id", (word_count(F.col("text")) + 1).alias("n"))
-                          .groupBy("id").agg(F.sum("n").alias("n")))
-    buckets = bucket_count(lengths.agg(F.sum("n")).first()[0] or 0)
-    high = F.shiftrightunsigned("key", 32)
-    placed = table.withColumn("bucket", F.pmod(high, F.lit(buckets)).cast("int"))
-    sums = (texts.mapInPandas(_pack_lookups(buckets), "bucket int, keys binary, times binary, docs binary").groupBy("bucket")
-            .cogroup(placed.groupBy("bucket"))
-            .applyInPandas(_look_up, "id long, value double, log_count double, known double")
-            .groupBy("id").agg(*[F.sum(c).alias(c) for c in ("value", "log_count", "known")]))
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    buckets = _bucket_count(texts)
+    common = table.where("common").select("key", "value", "log_count").toArrow()
+    key, value, log_count = (common[c].to_numpy() for c in ("key", "value", "log_count"))
+    order = np.argsort(key.view(np.uint64))
+    held = docs.sparkSession.sparkContext.broadcast((key.view(np.uint64)[order], value[order], log_count[order]))
+    placed = table.where("not common").drop("common").withColumn(
+        "bucket", F.pmod(F.shiftrightunsigned("key", 32), F.lit(buckets)).cast("int"))
+    sums = (texts.mapInPandas(_pack_lookups(held, buckets), "bucket int, docs binary, sums binary, keys binary").groupBy("bucket")
+            .cogroup(placed.groupBy("bucket")).applyInPandas(_look_up(buckets), "bucket int, docs binary, sums binary")
+            .groupBy("bucket").applyInPandas(_add_up, "id long, n double, value double, log_count double, known double"))
     evenly = float(np.log10(totals["train_tokens"] + totals["types"] + 1))
-    value = lambda c: F.coalesce(c, F.lit(0.0))
-    return lengths.join(sums, "id", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_tokens"), value("known").cast("long").alias("n_known"),
-        (value("log_count") - F.col("n") * evenly).alias("base_score"),
-        (value("value") + F.col("n") * totals["unknown"]).alias("score"))
+    return sums.select(
+        F.col("id").alias(id_col), F.col("n").cast("long").alias("n_tokens"), F.col("known").cast("long").alias("n_known"),
+        (F.col("log_count") - F.col("n") * evenly).alias("base_score"),
+        (F.col("value") + F.col("n") * totals["unknown"]).alias("score"))

@@ -6,9 +6,13 @@ counts taken in Python and in Spark agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import ensure_checkpoint_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -35,3 +39,10 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
 def small_batches(spark: SparkSession) -> None:
     """Hand rows to Python workers a thousand at a time: texts are long, and a worker holds a whole batch."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as a new Parquet table in the shared checkpoint folder: smaller than a checkpoint, and read by column."""
+    path = f"{ensure_checkpoint_dir(rows.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
