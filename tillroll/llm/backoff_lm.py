@@ -34,11 +34,11 @@ LEAST_PAIRS = 2
 #: Words that are numbered, so that a pair of them takes four bytes; joins broadcast them.
 COMMON_WORDS = 65_536
 #: Table entries that every scoring task holds.
-COMMON_ENTRIES = 2_000_000
-#: Tokens that a task packs at a time.
-CHUNK_TOKENS = 2_000_000
+COMMON_ENTRIES = 1_000_000
+#: Tokens that a task counts, and looks up, at a time.  Larger chunks merge more repeated pairs before the exchange.
+COUNTED_TOKENS, SCORED_TOKENS = 2_000_000, 400_000
 #: A task holds the keys of a few buckets at once.
-TOKENS_PER_BUCKET = 6_000_000
+TOKENS_PER_BUCKET = 3_000_000
 SUMS = ("n", "value", "log_count", "known")
 
 
@@ -107,7 +107,7 @@ def _bucket_count(texts: DataFrame) -> int:
     return max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * TOKENS_PER_BUCKET)))
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _chunks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Ids and lengths of some texts, all their tokens, and the place of each token's context.
 
     The end stands before a text's first word.
@@ -126,7 +126,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
             ids.append(doc)
             texts.append(tokens(text))
             size += len(texts[-1])
-            if size >= CHUNK_TOKENS:
+            if size >= most:
                 yield chunk()
                 ids, texts, size = [], [], 0
     if texts:
@@ -134,7 +134,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for _, _, word, _ in _chunks(batches):
+    for _, _, word, _ in _chunks(batches, COUNTED_TOKENS):
         words, count = np.unique(word, return_counts=True)
         yield pd.DataFrame({"word": words.view(np.int64), "count": count})
 
@@ -168,7 +168,7 @@ def _distinct(keys: np.ndarray, count: np.ndarray | None = None) -> tuple[np.nda
 def _pack_pairs(common: np.ndarray, buckets: int):
     """Pairs with their counts: two 16-bit numbers if both words are common, else two hashes."""
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, word, before in _chunks(batches):
+        for _, _, word, before in _chunks(batches, COUNTED_TOKENS):
             number, short = _find(common, word)
             short &= short[before]
             numbers = (number[before[short]] << 16 | number[short]).astype(np.uint32)
@@ -259,7 +259,7 @@ def _pack_lookups(common, buckets: int):
     """What common entries add to each text, and the keys of other words and pairs."""
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, values, log_counts = common.value
-        for ids, lengths, word, before in _chunks(batches):
+        for ids, lengths, word, before in _chunks(batches, SCORED_TOKENS):
             keys = np.concatenate((word, pair_keys(word[before], word)))
             doc = np.tile(np.repeat(np.arange(len(ids)), lengths), 2)
             order = np.argsort(keys)
