@@ -36,7 +36,7 @@ COMMON_WORDS = 65_536
 #: Table entries that every scoring task holds.
 COMMON_ENTRIES = 1_000_000
 #: Tokens that a task counts, and looks up, at a time.  Larger chunks merge more repeated pairs before the exchange.
-COUNTED_TOKENS, SCORED_TOKENS = 2_000_000, 400_000
+COUNTED_TOKENS, SCORED_TOKENS = 800_000, 400_000
 #: A task holds the keys of a few buckets at once.
 TOKENS_PER_BUCKET = 3_000_000
 SUMS = ("n", "value", "log_count", "known")
