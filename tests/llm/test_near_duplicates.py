@@ -84,6 +84,25 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_rare_and_far_partners_are_all_found(spark):
+    random = np.random.default_rng(0)
+    units = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    vectors = units(random.normal(size=(3000, 16)))
+    vectors = np.concatenate([vectors, vectors[:40] + 0.38 * units(random.normal(size=(40, 16)))])
+    links = (units(vectors) @ units(vectors).T >= 0.9).sum() - len(vectors)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert embedding_dedup.near_duplicates(table).agg({"n_links": "sum"}).first()[0] == links
+    # Forty pairs can't prove a recall of 0.99, so nothing is given up for it.
+    assert embedding_dedup.near_duplicates(table, recall=0.99).agg({"n_links": "sum"}).first()[0] == links
+
+
+def test_a_shorter_reach_needs_enough_partners():
+    near = np.full(20, 3)
+    assert embedding_dedup.proven_step(near, 0.95, 0.05) == embedding_dedup.STEPS
+    assert embedding_dedup.proven_step(np.tile(near, 5), 0.95, 0.05) == 3
+    assert embedding_dedup.proven_step(near[:0], 0.95, 0.05) == embedding_dedup.STEPS
+
+
 def test_no_usable_vectors(spark):
     found = embedding_dedup.near_duplicates(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>"))
     assert [tuple(r) for r in found.collect()] == [(1, 0, 1, True)]

@@ -2,13 +2,14 @@
 
 Unit vectors are cut into halves, and each half has a codebook of its own; a
 pair of codewords is a cell.  A vector visits cells in order of its distance to
-them: it walks both sorted codeword lists at once and stops where the target
-recall is reached.  Pairs that meet in a cell are verified by their cosine.
+them: it walks both sorted codeword lists at once and stops at a distance.
+Pairs that meet in a cell are verified by their cosine.
 
 The distance used is a lower bound: no vector of a cell is nearer than the
 planes that part its codewords from the visitor's own.  Within ``1 - cosine``
-of the limit, this bound finds every pair; the usual pair lies much nearer, so
-the stopping distance is taken from a sample compared with all vectors.
+of the limit, this bound finds every pair.  The usual pair lies much nearer, so
+where less than full recall is asked for, a sample compared with all vectors may
+prove that a shorter distance will do.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, join_roots
+from tillroll.llm.quality_rules import binomial_tail
 from tillroll.operators.ordering import materialize
 
 BLOCK_ROWS = 2048
 VECTORS_PER_CELL = 128
+STEPS = 1000
 
 
 def usable(vector: Column) -> Column:
@@ -105,44 +108,77 @@ class MultiIndex:
         return own, cells
 
 
-def fit_index(vectors: DataFrame, cosine: float, recall: float, sample: int = 20_000, probes: int = 500) -> MultiIndex:
-    """Codebooks from at most ``sample`` vectors, and the reach that gives the target recall.
+def proven_step(farthest: np.ndarray, recall: float, error: float) -> int:
+    """Least of STEPS distances within which a share ``recall`` provably lies, or STEPS if none is proven.
 
-    ``probes`` vectors are compared with all others, in blocks, and the reach is the distance
-    within which the wanted share of their true partners lies, and half as much again, as a sample
-    misses the farthest pairs.  It never exceeds what the cosine
-    allows, where every partner is found.  The number of cells grows with the table.
+    ``farthest`` has the step of each draw.  Tests go from the longest distance to shorter
+    ones and stop at the first that fails, which needs no correction for their number.
+    """
+    beyond = len(farthest) - np.cumsum(np.bincount(farthest, minlength=STEPS + 1))
+    proven = STEPS
+    while proven and binomial_tail(int(beyond[proven - 1]), len(farthest), 1 - recall) <= error:
+        proven -= 1
+    return proven
+
+
+def fit_index(vectors: DataFrame, cosine: float, recall: float, sample: int = 20_000, probes: int = 500,
+              error: float = 0.05) -> MultiIndex:
+    """Codebooks from at most ``sample`` vectors, and a reach that gives the target recall.
+
+    Recall is the share of vectors with partners that meet all of them.  The reach is what the
+    cosine allows, where every partner is found, unless probes prove with probability 1 - ``error``
+    that a shorter one gives the recall.  Probes are compared with all vectors, ``probes`` at first
+    and twice as many each time, until they prove it or the sample ends.  A full recall can't be
+    proven by a sample.  The number of cells grows with the table; at full reach nearly
+    every cell is visited, and they are as large as a block, so that vectors travel less.
     """
     turn = F.xxhash64("id")
     chosen = vectors.orderBy(turn, "id").limit(sample).select("vector").toPandas()["vector"]
     units = unit_rows(chosen)
     total = vectors.count()
-    size = int(np.clip(round((total / VECTORS_PER_CELL) ** 0.5), 1, max(1, len(units) // 10)))
     middle = units.shape[1] // 2
     most = 2 * (1 - cosine) + 1e-9
-    index = MultiIndex(_codebook(units[:, :middle], size), _codebook(units[:, middle:], size), most)
-    asked = units[:probes]
-    _, far_1, far_2 = index.bounds(asked)
 
-    def partners(batches):
+    def index_of(per_cell: int) -> MultiIndex:
+        size = int(np.clip(round((total / per_cell) ** 0.5), 1, max(1, len(units) // 10)))
+        return MultiIndex(_codebook(units[:, :middle], size), _codebook(units[:, middle:], size), most)
+
+    if recall < 1:
+        index = index_of(VECTORS_PER_CELL)
+        ends = [0, min(probes, len(units))]
+        while ends[-1] < len(units):
+            ends.append(min(2 * ends[-1] + probes, len(units)))
+        farthest = np.zeros(0, np.int64)
+        for start, end in zip(ends, ends[1:]):
+            found = vectors.select("vector").mapInPandas(_farthest(index, units[start:end], cosine), "probe int, step int")
+            steps = found.groupBy("probe").agg(F.max("step").alias("step")).toPandas()["step"]
+            farthest = np.append(farthest, steps.to_numpy(np.int64))
+            step = proven_step(farthest, recall, error / (len(ends) - 1))
+            if step < STEPS:
+                return MultiIndex(index.first, index.second, most * (step + 1) / STEPS)
+    return index_of(BLOCK_ROWS)
+
+
+def _farthest(index: MultiIndex, asked: np.ndarray, cosine: float):
+    """Partition function: the step of STEPS at which each probe has met all its partners among some vectors."""
+    own, far_1, far_2 = index.bounds(asked)
+    size = len(index.second)
+
+    def farthest(batches):
         for batch in batches:
             others = unit_rows(batch["vector"])
             if others.shape[1] != asked.shape[1]:
                 continue
             near = others @ asked.T
             other, probe = np.nonzero((near >= cosine) & (near < 1 - 1e-12))
-            cell, _, _ = index.bounds(others[other])
-            distance = far_1[probe, cell // size] + far_2[probe, cell % size]
-            step = np.ceil(distance / most * 1000).astype(int)
-            steps, count = np.unique(step, return_counts=True)
-            yield pd.DataFrame({"step": steps, "pairs": count})
-
-    steps = (vectors.select("vector").mapInPandas(partners, "step int, pairs long")
-             .groupBy("step").agg(F.sum("pairs").alias("pairs")).orderBy("step").toPandas())
-    if len(steps):
-        reached = steps["pairs"].cumsum() / steps["pairs"].sum()
-        most = min(most, 1.5 * most * (int(steps["step"][(reached >= recall).idxmax()]) + 1) / 1000)
-    return MultiIndex(index.first, index.second, most)
+            cell, back_1, back_2 = index.bounds(others[other])
+            # Either of the two may be the one that visits.
+            there = far_1[probe, cell // size] + far_2[probe, cell % size]
+            pair, home = np.arange(len(probe)), own[probe]
+            back = back_1[pair, home // size] + back_2[pair, home % size]
+            step = np.ceil(np.maximum(there, back) / index.reach * STEPS).clip(max=STEPS).astype(int)
+            yield pd.DataFrame({"probe": probe, "step": step}).groupby("probe", as_index=False).max()
+    return farthest
 
 
 def _verify(cosine: float):
