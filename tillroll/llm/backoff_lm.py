@@ -1,8 +1,8 @@
 """Katz back-off language model over words, counted and applied as partitioned tables.
 
 A word follows another with its discounted relative frequency if the pair was
-seen at least twice in training, and otherwise with the word's own probability
-times the back-off weight of the context.  Discounts follow Good-Turing;
+seen in training, and otherwise with the word's own probability times the
+back-off weight of the context.  Discounts follow Good-Turing;
 weights make each context's probabilities sum to one.
 
 The recursion unrolls into sums of table entries: every token adds its word's
@@ -29,8 +29,6 @@ END = np.uint64(0x5851F42D4C957F2D)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
-#: Pairs seen less often count as unseen.
-LEAST_PAIRS = 2
 #: Words that are numbered, so that a pair of them takes four bytes; joins broadcast them.
 COMMON_WORDS = 65_536
 #: Table entries that every scoring task holds.
@@ -87,9 +85,9 @@ def _frequent(counted: DataFrame, most: int) -> Column:
     return _level() >= least
 
 
-def _types_by_count(counted: DataFrame, types: Column) -> dict[int, int]:
+def _types_by_count(counted: DataFrame) -> dict[int, int]:
     return {r["count"]: r["types"] for r in counted.where(F.col("count") <= DISCOUNTED + 1)
-            .groupBy("count").agg(types.alias("types")).collect()}
+            .groupBy("count").agg(F.count(F.lit(1)).alias("types")).collect()}
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -182,20 +180,18 @@ def _pack_pairs(common: np.ndarray, buckets: int):
 
 
 def _sum_pairs(common: np.ndarray):
-    """Pairs of one bucket with their counts; those below LEAST_PAIRS only as a number of types."""
+    """Pairs of one bucket with their counts."""
     def summed(rows: pd.DataFrame) -> pd.DataFrame:
-        found, rare = [], 0
+        found = []
         for short, part in rows.groupby("short"):
             packed, count = b"".join(part["pairs"]), np.frombuffer(b"".join(part["count"]), np.int32)
             pairs = np.frombuffer(packed, np.uint32) if short else np.frombuffer(packed, np.uint64).reshape(-1, 2)
             one, count = _distinct(pairs if short else pair_keys(pairs[:, 0], pairs[:, 1]), count)
-            kept = count >= LEAST_PAIRS
-            rare += int((~kept).sum())
-            pairs = pairs[one[kept]]
+            pairs = pairs[one]
             pairs = np.stack((common[pairs >> 16], common[pairs & 0xFFFF]), axis=1) if short else pairs
             found.append(pd.DataFrame({"context": pairs[:, 0].view(np.int64), "word": pairs[:, 1].view(np.int64),
-                                       "count": count[kept], "types": 1}))
-        return pd.concat([*found, pd.DataFrame({"context": [0], "word": [0], "count": [1], "types": [rare]})])
+                                       "count": count}))
+        return pd.concat(found)
     return summed
 
 
@@ -217,7 +213,7 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str,
     texts = docs.select(F.lit(0).cast("long").alias("id"), F.col(text_col).alias("text"))
     words = written(texts.mapInPandas(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")))
     total, types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    exact = _types_by_count(words, F.count(F.lit(1)))
+    exact = _types_by_count(words)
     factors = discounts(exact)
     removed = sum(r * n * (1 - factors[r]) for r, n in exact.items() if r <= DISCOUNTED)
     unknown = max(removed, 1.0) / (total + 1)
@@ -228,9 +224,9 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str,
     common = np.sort(_column(single.where("common"), "word").view(np.uint64))
     pairs = written(texts.mapInPandas(_pack_pairs(common, _bucket_count(texts)),
                                       "bucket int, pairs binary, count binary, short boolean")
-                    .groupBy("bucket").applyInPandas(_sum_pairs(common), "context long, word long, count long, types long"))
-    pair_factors = discounts(_types_by_count(pairs, F.sum("types")))
-    seen = _join_words(pairs.where(F.col("count") >= LEAST_PAIRS).drop("types"), single.drop("count"), "word").withColumn(
+                    .groupBy("bucket").applyInPandas(_sum_pairs(common), "context long, word long, count long"))
+    pair_factors = discounts(_types_by_count(pairs))
+    seen = _join_words(pairs, single.drop("count"), "word").withColumn(
         "after", _discounted("count", pair_factors))
     # One event more than was seen leaves every context some weight for backing off.
     events = F.col("count") + 1
@@ -239,7 +235,7 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, dict[str,
     single = written(single.join(backoff, "word", "left").select(
         "word", "count", "p", "common", F.coalesce(weight, F.lit(0.0)).alias("weight")))
 
-    frequent = _frequent(words.select("count").union(pairs.where(F.col("count") >= LEAST_PAIRS).select("count")), COMMON_ENTRIES)
+    frequent = _frequent(words.select("count").union(pairs.select("count")), COMMON_ENTRIES)
     contexts = single.select("word", "common", (F.log10(events) + F.col("weight")).alias("before"))
     word_values = single.select(
         F.col("word").alias("key"), (F.log10("p") + F.col("weight") - F.lit(float(np.log10(unknown)))).alias("value"),
