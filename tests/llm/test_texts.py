@@ -61,6 +61,8 @@ def test_encoding_handles_null_and_repeated_rows(documents, encoder):
      [("phone", "plus four four two zero seven nine four six zero nine five eight")]),
     ("ａnn＠example.com", [("email", "ａnn＠example.com")]),
     ("a\u200bnn@exam\u200bple.com", [("email", "a\u200bnn@exam\u200bple.com")]),
+    ("to j\u043ehn@example.com", [("email", "j\u043ehn@example.com"), ("email", "hn@example.com")]),
+    ("jane [dot] doe@example.com", [("email", "jane [dot] doe@example.com"), ("email", "doe@example.com")]),
     ("", []),
 ])
 def test_personal_data(text, found):
@@ -74,6 +76,11 @@ def test_redaction_keeps_null_and_the_rest(documents):
     assert found == [None, "", "[EMAIL] or [PHONE]!"]
 
 
+def test_redaction_covers_an_address_that_is_disguised_in_part(documents):
+    docs = documents(["to j\u043ehn@example.com!", "jane [dot] doe@example.com"])  # made-up addresses
+    assert [r[0] for r in docs.orderBy("doc_id").select(pii.redact(docs["text"])).collect()] == ["to [EMAIL]!", "[EMAIL]"]
+
+
 def test_page_layout():
     page = """<head><title>no</title></head><p>One<p>two <b>bo</b>ld<ul><li>a<li>b<ol><li>x</ol></ul>
       <table><tr><th>Name<th>Qty<tr><td>pie<td>3</table><div hidden>no</div><i style="display:none">no</i>

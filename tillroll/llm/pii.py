@@ -135,13 +135,16 @@ class Normalized:
 
 
 def all_spans(text: str, plain: list[Span]) -> list[Span]:
-    """The plain spans and those that only the normalised text shows, where no plain one of that kind lies."""
+    """The plain spans and those of the normalised text that no plain one of their kind covers entirely.
+
+    A disguised span may overlap a plain one: a disguise in an address often leaves a shorter address as written.
+    """
     normal = Normalized(text)
     if not normal.changed:
         return plain
     found = ((kind, normal.source_start(start), normal.source_end(end))
              for kind, start, end in plain_spans(normal.text))
-    new = [s for s in found if not any(s[0] == p[0] and s[1] < p[2] and p[1] < s[2] for p in plain)]
+    new = [s for s in found if not any(s[0] == p[0] and p[1] <= s[1] and s[2] <= p[2] for p in plain)]
     return sorted(plain + new, key=_place) if new else plain
 
 
