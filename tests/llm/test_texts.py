@@ -111,3 +111,22 @@ def test_quality_rules_on_documents(spark, documents):
     labels = spark.createDataFrame([(i, 1) for i in range(40)] + [(41, None)], "doc_id long, quality int")
     judged = quality_rules.judge(docs, quality_rules.learn_cutoffs(docs, labels)).collect()
     assert {r.row.doc_id for r in judged if r.kept} == set(range(40)) and len(judged) == 43
+
+
+def test_a_few_hundred_good_labels_prove_the_rules(spark, documents):
+    good = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(320)]
+    junk = [" ".join(f"w{i}x{j} $$" for j in range(60)) for i in range(20)]
+    docs = documents([*good, *junk])
+    labels = spark.createDataFrame([(i, int(i < 320)) for i in range(330)], "doc_id long, quality int")
+    kept = quality_rules.judge(docs, quality_rules.learn_cutoffs(docs, labels)).where("kept").select("row.doc_id").collect()
+    assert {r[0] for r in kept} == set(range(320))
+
+
+def test_steps_reject_as_their_cutoffs_do(spark):
+    draw = random.Random(4)
+    levels = [{rule: draw.choice([0, draw.randint(0, 100)]) for rule in quality_rules.UNUSUAL} for _ in range(50)]
+    table = spark.createDataFrame([(x,) for x in levels], "levels map<string,int>")
+    for row in table.select("levels", quality_rules.rejecting_step(table["levels"]).alias("step")).collect():
+        rejected = [any(row.levels[rule] >= cutoff for rule, cutoff in quality_rules.cutoffs_at(step).items())
+                    for step in range(1, quality_rules.LEVELS + 1)]
+        assert rejected == [step <= row.step for step in range(1, quality_rules.LEVELS + 1)]

@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs come with a guarantee on what they wrongly reject.
 
 Two fixed limits hold everywhere.  Every further rule rejects documents whose
-statistic reaches a cutoff, and the cutoff is learned: labelled documents count
-how many good ones it would reject, and an exact binomial test must show that
-the true share stays below the allowed one.  Tests share the error probability
-over all strata and rules (Bonferroni) and, within a rule, go from the mildest
-cutoff to stricter ones and stop at the first that fails, which needs no
-further correction.
+statistic reaches a cutoff, and the cutoffs are learned together: all of them
+follow one strictness, labelled documents count how many good ones the rules
+would jointly reject, and an exact binomial test must show that the true share
+stays below the allowed one.  Tests share the error probability over all strata
+(Bonferroni) and, within a stratum, go from the mildest cutoffs to stricter ones
+and stop at the first that fail, which needs no further correction.
 """
 
 from __future__ import annotations
@@ -80,10 +80,26 @@ def rule_levels(stats: Column) -> Column:
         F.lit("long_words"), share(stats["word_chars"] / 50, words_))
 
 
-RULES = 6
+#: Level from which each rule's statistic is unusual in running text.  All cutoffs are the same multiple of these.
+UNUSUAL = {"symbols": 10, "marked_words": 10, "capital_words": 30, "repeated_words": 30, "repeated_lines": 30,
+           "long_words": 20}
+#: Strictness steps from a cutoff of zero to UNUSUAL.
+STEPS_TO_UNUSUAL = 10
 BROADCAST_STRATA = 10_000
 
 
+def cutoffs_at(step: int) -> dict[str, int]:
+    """Cutoffs of all rules at a step from LEVELS, the mildest, down to 1; rules that could not reject are left out."""
+    cutoffs = {rule: -(-level * step // STEPS_TO_UNUSUAL) for rule, level in UNUSUAL.items()}
+    return {rule: cutoff for rule, cutoff in cutoffs.items() if cutoff <= LEVELS}
+
+
+def rejecting_step(levels: Column) -> Column:
+    """The mildest step whose cutoffs reject a document with these rule levels; 0 if none does."""
+    steps = [F.floor(STEPS_TO_UNUSUAL * levels[rule] / level) for rule, level in UNUSUAL.items()]
+    return F.least(F.greatest(*steps), F.lit(LEVELS)).cast("int")
+
+
 def binomial_tail(k: int, n: int, p: float) -> float:
     """P(X <= k) for X ~ Binomial(n, p), summed exactly from the largest term down."""
     total = 0.0
@@ -96,7 +112,7 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def certified_cutoff(good: dict[int, int], bad: dict[int, int], allowed: float, error: float) -> int | None:
-    """Cutoff of one rule in one stratum, or None if even the mildest cannot be certified.
+    """Strictest certified cutoff on a scale of LEVELS in one stratum, or None if even the mildest fails.
 
     ``good`` and ``bad`` count labelled documents per level.  A stricter cutoff
     is only taken if it rejects at least a hundredth more bad documents, so
@@ -129,24 +145,18 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang",
     measured = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).cast("string").alias("stratum"),
                            statistics(F.col(text_col)).alias("stats"))
     marked = labels.where("quality is not null").select(F.col(id_col).alias("id"), "quality")
-    levels = (measured.where(~base_failed(stats)).select("id", "stratum", rule_levels(stats).alias("levels"))
-              .join(marked, "id")
-              .select("stratum", "quality", F.explode("levels").alias("rule", "level"))
-              .groupBy("stratum", "rule", "quality", "level").count())
-    levels = materialize(levels)
-    strata = max(levels.select("stratum").distinct().count(), 1)
+    steps = materialize(measured.where(~base_failed(stats))
+                        .select("id", "stratum", rejecting_step(rule_levels(stats)).alias("step"))
+                        .join(marked, "id").groupBy("stratum", "quality", "step").count())
+    strata = max(steps.select("stratum").distinct().count(), 1)
 
     def certify(counts: pd.DataFrame) -> pd.DataFrame:
-        cutoffs = {}
-        for rule, rows in counts.groupby("rule"):
-            good, bad = (dict(rows.loc[rows["quality"] == q, ["level", "count"]].to_numpy().tolist()) for q in (1, 0))
-            cutoff = certified_cutoff(good, bad, false_rejection / RULES, error / (RULES * strata))
-            if cutoff is not None:
-                cutoffs[rule] = cutoff
-        return pd.DataFrame({"stratum": [counts["stratum"].iloc[0]], "cutoffs": [cutoffs]})
-
-    # At most RULES x LEVELS x 2 rows per stratum.
-    return levels.groupBy("stratum").applyInPandas(certify, "stratum string, cutoffs map<string,int>")
+        good, bad = (dict(counts.loc[counts["quality"] == q, ["step", "count"]].to_numpy().tolist()) for q in (1, 0))
+        step = certified_cutoff(good, bad, false_rejection, error / strata)
+        return pd.DataFrame({"stratum": [counts["stratum"].iloc[0]], "cutoffs": [cutoffs_at(step) if step else {}]})
+
+    # At most 2 x (LEVELS + 1) rows per stratum.
+    return steps.groupBy("stratum").applyInPandas(certify, "stratum string, cutoffs map<string,int>")
 
 
 def judge(docs: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang", text_col: str = "text") -> DataFrame:
