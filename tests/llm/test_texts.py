@@ -54,6 +54,9 @@ def test_encoding_handles_null_and_repeated_rows(documents, encoder):
     ("ann [at] example (dot) com", [("email", "ann [at] example (dot) com")]),
     ("ann at mail dot example dot com", [("email", "ann at mail dot example dot com")]),
     ("meet at noon. dot", []),
+    ("ask jane.doe at example.com", [("email", "jane.doe at example.com")]),
+    ("E-mail: jane at mail.example.com", [("email", "jane at mail.example.com")]),
+    ("meet at example.com, contact us at example.com, since 1999 at example.com", []),
     ("host 10.0.0.1 and 10.0.0.256", [("ip", "10.0.0.1")]),
     ("card 4111 1111 1111 1111 x", [("card", "4111 1111 1111 1111")]),
     ("card 4111 1111 1111 1112 x", []),

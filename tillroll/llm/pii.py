@@ -95,14 +95,33 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
 INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff\u00ad"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 _HOST = r"[a-z0-9-]+"
-# A bare word "at" is a sign only before a host name whose dots are disguised too.
+# A bare word "at" is a sign before a host name whose dots are disguised too, and before a plain one after a mailbox.
 DISGUISE = re.compile(
     rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?={_HOST}{_DOT}{_HOST}))"
+    rf"|(?P<bare>(?<=[a-z0-9])\s+at\s+(?=(?:{_HOST}\.)+[a-z]{{2,}}\b))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
     rf"|(?P<plus>\bplus\s+(?=(?:[0-9]|{'|'.join(DIGIT_WORDS)})\b))"
     rf"|\b(?P<digit>{'|'.join(DIGIT_WORDS)})\b|(?P<none>[{INVISIBLE}]+)", re.ASCII | re.IGNORECASE)
 # A text without any of these holds no disguise.  "one" is left out: a number has other digits too.
 HINTS = ("dot", "[", "(", "{", "<", *INVISIBLE, *(w for w in DIGIT_WORDS if w != "one"))
+BARE_AT = re.compile(r"at\s+[a-z0-9-]+\.[a-z0-9]")
+MAILBOX = re.compile(r"(?=[^a-z]*[a-z])[a-z0-9%+-]*[._0-9][a-z0-9._%+-]*")
+# Words that announce a mailbox, words that may stand between, and words that name none: "contact us at example.com".
+CUES = frozenset(("mail", "email", "e-mail", "contact", "write", "reach"))
+FILLERS = frozenset(("to", "me", "us", "is", "address", "-"))
+NO_MAILBOX = FILLERS | CUES | frozenset(("him", "her", "them", "it", "you", "form", "page", "details", "information"))
+
+
+def _ends_in_mailbox(before: str) -> bool:
+    """Whether the last word looks like a mailbox (a dot, digit or underscore beside letters) or follows a cue."""
+    *earlier, word = before.lower().split()[-4:]
+    word = word.lstrip("(<[{\"':,;")
+    if MAILBOX.fullmatch(word):
+        return True
+    earlier = [w.strip("(<[{\"':,;") for w in earlier]
+    while earlier and earlier[-1] in FILLERS:
+        earlier.pop()
+    return bool(earlier) and earlier[-1] in CUES and word not in NO_MAILBOX
 
 
 class Normalized:
@@ -112,9 +131,11 @@ class Normalized:
         plain = source.translate(ONE_FOR_ONE) if not source.isascii() and STAND_IN.search(source) else source
         parts, self.at, self.back, done, length = [], [0], [0], 0, 0
         lower = plain.lower()
-        for found in DISGUISE.finditer(plain) if any(h in lower for h in HINTS) else ():
+        for found in DISGUISE.finditer(plain) if any(h in lower for h in HINTS) or BARE_AT.search(lower) else ():
             kind = found.lastgroup
-            new = {"at": "@", "dot": ".", "plus": "+", "none": ""}.get(kind)
+            if kind == "bare" and not _ends_in_mailbox(plain[max(0, found.start() - 100):found.start()]):
+                continue
+            new = {"at": "@", "bare": "@", "dot": ".", "plus": "+", "none": ""}.get(kind)
             new = DIGIT_WORDS[found[0].lower()] if new is None else new
             parts += plain[done:found.start()], new
             length += found.start() - done
