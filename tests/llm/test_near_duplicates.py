@@ -63,6 +63,16 @@ def test_near_duplicate_documents(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4] and kept.columns == docs.columns
 
 
+def test_documents_with_null_and_shared_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (5, texts[2]), (5, texts[3]), (None, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash_dedup.keep_one_of_each(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[4]], key=str)
+    found = [(r.doc_id, r.component_id) for r in simhash_dedup.near_duplicates(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, None), (None, 7), (7, 7), (5, 5), (5, 5), (None, None)], key=str)
+
+
 def test_no_documents(documents):
     assert simhash_dedup.near_duplicates(documents([])).isEmpty()
 

@@ -166,29 +166,47 @@ def link_fingerprints(prints: DataFrame, radius: int = 3, bands: int = 5) -> Dat
             .mapInPandas(_bucket_links(radius), "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
-                    radius: int = 3, bands: int = 5) -> DataFrame:
+def _groups(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3, radius: int = 3,
+            bands: int = 5) -> tuple[DataFrame, DataFrame]:
+    """(id, fingerprint, row) per document, and (fingerprint, component, first) per fingerprint.
+
+    ``row`` tells documents apart by id and text, and ``first`` is the smallest one of a
+    fingerprint; null ids come last.  Fingerprints are linked by themselves, so ids may be null or shared.
+    """
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"))
+    marked = materialize(docs.select(row.alias("row"), fingerprint(F.col(text_col), shingle).alias("fingerprint")))
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("row").alias("first")))
+    links = link_fingerprints(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), radius, bands)
+    linked = connected_components(links).withColumnRenamed("id", "fingerprint")
+    return marked.select("row.id", "fingerprint", "row"), distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """(id, fingerprint, component_id) per document; documents linked directly or through others share
     the smallest id among them.
 
     Null and empty texts have fingerprint 0 and link like any other.  Equal
     fingerprints are merged first, so thousands of copies cost one comparison.
-    Repeated rows give repeated rows.  Other columns are ignored.
+    Repeated rows give repeated rows.  Other columns are ignored.  Rows that share an
+    id are compared like others, and component_id is null where no document has an id.
     """
-    marked = materialize(docs.select(F.col(id_col).alias("id"),
-                                     fingerprint(F.col(text_col), shingle).alias("fingerprint")))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    groups = connected_components(link_fingerprints(distinct, radius, bands))
-    components = (distinct.join(groups, "id", "left")
-                  .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
+    marked, prints = _groups(docs, id_col, text_col, **options)
+    smallest = prints.groupBy("component").agg(F.min("first.id").alias("component_id"))
+    components = prints.join(smallest, "component").select("fingerprint", "component_id")
     return (marked.join(components, "fingerprint")
             .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without near-duplicates: the one with the smallest id of each group stays."""
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col])
-
+    """The documents without near-duplicates: the one with the smallest id of each group stays.
 
+    A document without an id stays if none of its group has one.  Different texts
+    that share an id both stay.
+    """
+    _, prints = _groups(docs, id_col, text_col, **options)
+    kept = prints.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.id").alias("_kept_id"), F.col("first.content").alias("_kept_content"))
+    keyed = docs.withColumn("_content", F.xxhash64(text_col))
+    same = (F.col("_content") == F.col("_kept_content")) & F.col(id_col).eqNullSafe(F.col("_kept_id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "_content"]).select(*docs.columns)
