@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (backoff_lm, embedding_dedup, html_text, mixing, pieces, pii, quality_classifier, quality_rules, simhash_dedup,
-                          url_filter)
+from tillroll.llm import (backoff_lm, embedding_dedup, filter_audit, html_text, mixing, pieces, pii, quality_classifier, quality_rules,
+                          simhash_dedup, source_divergence, token_counts, url_filter)
 from tillroll.llm.words import id_remainder, small_batches
 from tillroll.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 
 
 def piece_model() -> bytes:
@@ -102,3 +104,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in all 120 orders of the filters."""
+    return filter_audit.audit(_texts(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def source_vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the most typical words of each source."""
+    return source_divergence.divergence(_texts(spark, data_dir))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training window."""
+    definition = token_counts.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
+    counted = _texts(spark, data_dir).select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                                             token_counts.token_count(F.col("text"), definition).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
