@@ -29,7 +29,7 @@ from tillroll.llm.words import written
 MIN_DOCS = 10
 TOP_TERMS = 10
 HELD_TERMS = 400_000
-BLOCK_COUNTS = 500_000
+BLOCK_COUNTS = 50_000
 SHARE_UNIT = 1_000_000_000
 
 # A-Z become a-z, other ASCII characters than letters become a space, the rest stays.
