@@ -16,7 +16,9 @@ from tillroll.plans import eda
 from tillroll.plans import features as feat_plan
 from tillroll.plans import modeling
 from tillroll.plans import models as model_plan
+from tillroll.plans import panel
 from tillroll.plans import records as rec_plan
+from tillroll.plans import returns as return_plan
 from tillroll.plans import serving
 from tillroll.plans import segment as seg_plan
 from tillroll.plans.workspace import Workspace
@@ -50,6 +52,23 @@ def guest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_plan.guest_summary(_ws(spark, data_dir).sales)
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned line with the customer's purchase that it undoes."""
+    ws = _ws(spark, data_dir)
+    return return_plan.match_returns_to_sales(ws.clean.cancellations, ws.customer_sales)
+
+
+def monthly_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features and 90-day targets at every month start."""
+    ws = _ws(spark, data_dir)
+    return panel.monthly_training_panel(ws.customer_sales, ws.clean.cancellations)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved from which segment to which, month by month."""
+    return panel.segment_migration(_ws(spark, data_dir).customer_sales)
+
+
 # Profiling ------------------------------------------------------------------
 
 def dataset_overview(spark, data_dir):

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillroll.session import ensure_checkpoint_dir
+
 # Schema of raw invoice lines (the shop export).
 INVOICE_LINE_SCHEMA = T.StructType([
     T.StructField("Invoice", T.StringType()),
@@ -31,6 +34,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows as a new Parquet table in the shared checkpoint folder, so that later steps read only the columns they need."""
+    path = f"{ensure_checkpoint_dir(rows.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
