@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import refresh
+from tillroll.plans import all_sources
 from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
-from tillroll.plans import eda
+from tillroll.plans import drift, eda, lists, scoring
 from tillroll.plans import features as feat_plan
 from tillroll.plans import modeling
 from tillroll.plans import models as model_plan
@@ -24,7 +26,7 @@ from tillroll.plans import segment as seg_plan
 from tillroll.plans.workspace import Workspace
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources import ingest
-from tillroll.sources.tables import table_path
+from tillroll.sources.tables import table_path, written
 from tillroll.streaming import feed as feed_plan
 from tillroll.streaming import jobs as stream_plan
 
@@ -52,6 +54,12 @@ def guest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_plan.guest_summary(_ws(spark, data_dir).sales)
 
 
+def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sales of invoice lines and landed exports together, overlapping exports counted once."""
+    ws = _ws(spark, data_dir)
+    return all_sources.clean_all_sources(ws.lines, ws.table("raw_invoice_text"), _stream_root(spark, "all-sources")).sales
+
+
 def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every returned line with the customer's purchase that it undoes."""
     ws = _ws(spark, data_dir)
@@ -64,6 +72,12 @@ def monthly_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.monthly_training_panel(ws.customer_sales, ws.clean.cancellations)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each customer feature has moved from the training snapshot to the latest sale."""
+    ws = _ws(spark, data_dir)
+    return drift.feature_drift(ws.customer_sales, ws.clean.cancellations, ws.snapshot, ws.latest)
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers moved from which segment to which, month by month."""
     return panel.segment_migration(_ws(spark, data_dir).customer_sales)
@@ -387,11 +401,26 @@ def churn_predictions(spark, data_dir):
 
 
 def tree_contributions(spark, data_dir):
-    """Per-customer, per-input TreeSHAP contributions of the CLV model (log-revenue margin)."""
+    """Per-customer, per-input TreeSHAP contributions of both models: log-revenue and log-odds of staying active."""
     ws = _ws(spark, data_dir)
-    return model_plan.tree_contributions(ws.clv_model, ws.matrix, spark, ws.scratch, "clv").drop("pos")
+    explained = [model_plan.tree_contributions(model, ws.matrix, spark, ws.scratch, kind).drop("pos")
+                 for kind, model in (("clv", ws.clv_model), ("churn", ws.churn_model))]
+    return explained[0].union(explained[1])
 
 
+def current_customer_scores(spark, data_dir):
+    """Scores of everyone who has bought by now, by the saved models."""
+    ws = _ws(spark, data_dir)
+    ws.clv_model, ws.churn_model  # trained and saved, unless this session has done so
+    features = written(feat_plan.FeatureBuild(ws.customer_sales, ws.clean.cancellations, ws.latest).features())
+    return scoring.score_customers(spark, f"{ws.scratch}/models", features, written(seg_plan.rfm_segments(features)))
+
+
+def segment_lists(spark, data_dir):
+    """One CSV list of customers per segment, as read back."""
+    ws = _ws(spark, data_dir)
+    return lists.write_segment_lists(ws.segments, ws.features, _stream_root(spark, "segment-lists") + "/lists")
+
 
 # Invoice feed -----------------------------------------------------------------
 
@@ -445,6 +474,11 @@ def streaming_customer_totals(spark, data_dir):
 
 
 def refresh_all(spark, data_dir):
-    """Rebuild every table into a fresh folder of the shared checkpoint area; one row per step."""
-    from tillroll.refresh import refresh_all as run_refresh
-    return run_refresh(spark, data_dir, _stream_root(spark, "refresh"))
+    """Rebuild every table in the session's folder, or go on where a rebuild stopped; one row per step."""
+    return refresh.refresh_all(spark, data_dir, f"{_ws(spark, data_dir).scratch}/refresh")
+
+
+def refresh_status(spark, data_dir):
+    """Status and rows of every step of the session's rebuild, which is finished first."""
+    refresh_all(spark, data_dir)
+    return refresh.refresh_status(spark, data_dir, f"{_ws(spark, data_dir).scratch}/refresh")

@@ -8,6 +8,7 @@ with one description per product plus calendar and revenue columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -129,12 +130,15 @@ class CleanResult:
         return to_customer_level(self.sales)
 
 
-def clean_transactions(lines: DataFrame) -> CleanResult:
-    """Ordered cleaning chain: split, code filter, value filter, text, notes, canonical text."""
-    lines = lines.select(*INVOICE_COLUMNS)
+def clean_transactions(lines: DataFrame, keep: Sequence[str] = ()) -> CleanResult:
+    """Ordered cleaning chain: split, code filter, value filter, text, notes, canonical text.
+
+    ``keep`` names further columns that travel with the lines, put first.
+    """
+    lines = lines.select(*keep, *INVOICE_COLUMNS)
     _, cancellations = split_cancellations(lines)
     sales = add_derived_columns(canonicalize_descriptions(pre_canonical_sales(lines)))
-    return CleanResult(sales=sales.select(*CLEAN_COLUMNS), cancellations=cancellations)
+    return CleanResult(sales=sales.select(*keep, *CLEAN_COLUMNS), cancellations=cancellations)
 
 
 def to_customer_level(sales: DataFrame) -> DataFrame:

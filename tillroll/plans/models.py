@@ -192,8 +192,10 @@ def flatten(trained: TrainedModel, spark: SparkSession, scratch: str, kind: str)
 
 def tree_contributions(trained: TrainedModel, matrix: DataFrame, spark: SparkSession, scratch: str,
                        kind: str) -> DataFrame:
+    """Contribution of every input to every customer's margin, with the margin's ``base_value`` and the ``model``'s kind."""
     ensemble = flatten(trained, spark, scratch, kind)
-    return treeshap.contributions(matrix, ensemble, trained.names)
+    return treeshap.contributions(matrix, ensemble, trained.names).select(
+        F.lit(kind).alias("model"), "*", F.lit(float(ensemble.base_value)).alias("base_value"))
 
 
 def default_names() -> list[str]:

@@ -69,6 +69,12 @@ class Workspace:
         value = self.customer_sales.select(F.unix_micros(feat_plan.snapshot_date(self.customer_sales))).first()
         return F.timestamp_micros(F.lit(value[0] if value is not None else None).cast("long"))
 
+    @cached_property
+    def latest(self) -> Column:
+        """The time of the latest customer sale, evaluated once."""
+        value = self.customer_sales.select(F.unix_micros(feat_plan.data_max_date(self.customer_sales))).first()
+        return F.timestamp_micros(F.lit(value[0] if value is not None else None).cast("long"))
+
     @cached_property
     def feature_build(self) -> feat_plan.FeatureBuild:
         return feat_plan.FeatureBuild(self.customer_sales, self.clean.cancellations, self.snapshot)
