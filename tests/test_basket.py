@@ -46,3 +46,15 @@ def test_basket_filters_keep_sizes_two_to_cap(spark):
     sales = spark.createDataFrame(rows, "Invoice string, StockCode string")
     sizes = {r.Invoice: (r.size, r.kept) for r in basket.basket_sizes(sales).collect()}
     assert sizes["i2"] == (1, False) and sizes["i1"][1] is True
+
+
+def test_products_always_bought_together_stop_at_three(spark):
+    from itertools import combinations
+    from tillroll.plans.basket import frequent_itemsets
+    together = [f"p{i:02d}" for i in range(25)]
+    rows = [(str(i), together + (["q"] if i % 50 == 0 else [])) for i in range(100)] + [("x", ["q", "r"])]
+    found = frequent_itemsets(spark.createDataFrame(rows, "Invoice string, items array<string>"), F.lit(101), min_support=0.019).collect()
+    by_items = {tuple(r["items"]): r.invoices for r in found}
+    expected = {c: 100 for k in (1, 2, 3) for c in combinations(together, k)}
+    expected |= {(*c, "q"): 2 for k in (1, 2) for c in combinations(together, k)} | {("q",): 3}
+    assert by_items == expected and {len(r["items"]) == r.itemset_size for r in found} == {True}

@@ -1,6 +1,7 @@
 """Laws of the queries whose values depend on trained models or approximations."""
 
 import bisect
+import math
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from tests.compare import duck_connect
 from tillroll import jobs
 from tillroll.plans.eda_sql import _INVOICES, VALID_CTE
 from tillroll.plans.evaluate import SWEEP_THRESHOLDS
+from tillroll.sources.tables import written
 
 
 @pytest.fixture(scope="module")
@@ -60,16 +62,35 @@ def test_churn_model_metrics_threshold_and_predictions(spark, mid_dir):
         assert p.predicted_active == int(p.p_active >= m["threshold"])
 
 
-def test_tree_contributions_add_up_to_the_model_margin(spark, mid_dir):
+def test_tree_contributions_of_both_models_add_up_to_their_predictions(spark, mid_dir):
+    explained = jobs.tree_contributions(spark, mid_dir).groupBy("model", "CustomerID").agg(
+        F.sum("contribution").alias("total"), F.min("base_value").alias("base"), F.max("base_value").alias("same"), F.count("*").alias("n"))
+    margin = {(r.model, r.CustomerID): r.base + r.total for r in explained.collect() if r.base == r.same}
+    revenue = {r.CustomerID: r.predicted_clv_90d for r in jobs.clv_predictions(spark, mid_dir).collect()}
+    active = {r.CustomerID: r.p_active for r in jobs.churn_predictions(spark, mid_dir).collect()}
+    assert margin.keys() == {("clv", c) for c in revenue} | {("churn", c) for c in active}
+    for customer in revenue:
+        assert max(math.exp(margin["clv", customer]) - 1, 0) == pytest.approx(revenue[customer], rel=1e-6, abs=1e-9)
+        assert 1 / (1 + math.exp(-margin["churn", customer])) == pytest.approx(active[customer], rel=1e-6)
+
+
+def test_another_session_scores_with_the_saved_models(spark, mid_dir, monkeypatch):
+    from tillroll.plans import models as mp, scoring
     from tillroll.plans.workspace import Workspace
     ws = Workspace.of(spark, mid_dir)
-    contribs = jobs.tree_contributions(spark, mid_dir)
-    sums = {r.CustomerID: r.s for r in contribs.groupBy("CustomerID").agg(F.sum("contribution").alias("s")).collect()}
-    from tillroll.plans import models as mp
-    ens = mp.flatten(ws.clv_model, spark, ws.scratch, "clv")
-    margins = {r.CustomerID: r.prediction for r in ws.clv_model.model.transform(ws.training_frame).collect()}
-    for cid, margin in margins.items():
-        assert abs(ens.base_value + sums[cid] - margin) <= 1e-6 * max(1.0, abs(margin))
+    revenue, active = jobs.clv_predictions(spark, mid_dir).collect(), jobs.churn_predictions(spark, mid_dir).collect()
+    now = {r.CustomerID: r for r in jobs.current_customer_scores(spark, mid_dir).collect()}
+    assert len(now) == ws.customer_sales.select("CustomerID").distinct().count() > len(revenue)
+
+    monkeypatch.setattr(mp, "fit_with_patience", None)  # training would fail from here on
+    other = spark.newSession()
+    moved = lambda df: other.read.parquet(written(df).inputFiles()[0].rsplit("/", 1)[0])
+    features, segments = moved(ws.features), moved(ws.segments)
+    scored = {r.CustomerID: r for r in scoring.score_customers(other, f"{ws.scratch}/models", features, segments).collect()}
+    assert all(scored[r.CustomerID].predicted_clv_90d == r.predicted_clv_90d for r in revenue)
+    assert all((scored[r.CustomerID].p_active, scored[r.CustomerID].predicted_active) == (r.p_active, r.predicted_active) for r in active)
+    with pytest.raises(ValueError, match="clv: monetary"):
+        scoring.score_customers(other, f"{ws.scratch}/models", features.drop("monetary"), segments)
 
 
 def test_approximate_distinct_counts_stay_within_bounds(spark, mid_dir):

@@ -2,22 +2,23 @@
 
 Baskets are clean invoices with 2..cap distinct products (cap = floor of the
 95th percentile of basket sizes) restricted to products bought in enough
-kept invoices.  Frequent itemsets come from Spark ML's parallel FP-growth,
-which never enumerates the product pairs inside a basket; each candidate's
-support is then re-checked exactly against N.  Rules are every split of an
-itemset into antecedent and consequent, joined back to the itemset supports.
+kept invoices.  Frequent itemsets are grown product by product inside baskets,
+whose size the cap bounds, from sets that are frequent themselves.  Rules are
+every split of an itemset into antecedent and consequent, joined back to the
+itemset supports.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import config
 from tillroll.operators.ordering import materialize, with_global_order
+from tillroll.sources.tables import written
 
 
 def basket_sizes(sales: DataFrame, item: str = "StockCode",
@@ -56,8 +57,7 @@ def prepare_baskets(sales: DataFrame, item: str = "StockCode",
     products = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > floor_count).select("item"))
     kept_pairs = pairs.join(products, "item", "left_semi")
-    # Each basket holds at most `cap` items, so collecting one invoice is bounded.  The
-    # baskets feed several FP-growth passes, so they are materialised once.
+    # Each basket holds at most `cap` items, so collecting one invoice is bounded.
     baskets = materialize(kept_pairs.groupBy("Invoice").agg(F.array_sort(F.collect_list("item")).alias("items")))
     n = baskets.agg(F.count(F.lit(1))).scalar()
     return baskets, n, products
@@ -65,16 +65,26 @@ def prepare_baskets(sales: DataFrame, item: str = "StockCode",
 
 def frequent_itemsets(baskets: DataFrame, n, min_support: float = config.MIN_SUPPORT,
                       max_size: int = config.MAX_ITEMSET_SIZE) -> DataFrame:
-    """Product sets of 1..max_size items with support = invoices / N >= min_support."""
-    # FP-growth's own cut uses ceil(minSupport * N); a slightly lower setting
-    # plus the exact ratio test below keeps the boundary identical to support >= s.
-    fp = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0)
-    found = fp.fit(baskets).freqItemsets
-    return (found.where(F.size("items") <= max_size)
-            .select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("itemset_size"),
-                    F.col("freq").cast("long").alias("invoices"))
-            .withColumn("support", F.col("invoices") / n)
-            .where(F.col("support") >= min_support))
+    """Product sets of 1..max_size items with support = invoices / N >= min_support.
+
+    Two frequent sets of a basket that differ only in their last product make a
+    set of the next size, and the search ends at ``max_size``.  Products that
+    always sell together therefore cost no more than their sets of that size.
+    """
+    held = baskets.select("Invoice", F.array().cast("array<string>").alias("head"), F.explode("items").alias("last"))
+    found = []
+    for size in range(1, max_size + 1):
+        if size > 1:
+            other = held.select("Invoice", "head", F.col("last").alias("next"))
+            held = (held.join(other, ["Invoice", "head"]).where(F.col("last") < F.col("next"))
+                    .select("Invoice", F.array_append("head", F.col("last")).alias("head"), F.col("next").alias("last")))
+        frequent = written(held.groupBy("head", "last").agg(F.count("*").alias("invoices"))
+                           .withColumn("support", F.col("invoices") / n).where(F.col("support") >= min_support))
+        found.append(frequent.select(F.array_append("head", F.col("last")).alias("items"), F.lit(size).alias("itemset_size"),
+                                     "invoices", "support"))
+        if size < max_size:
+            held = written(held.join(frequent.select("head", "last"), ["head", "last"], "left_semi"))
+    return reduce(DataFrame.union, found)
 
 
 def association_rules(itemsets: DataFrame, min_lift: float = config.MIN_LIFT) -> DataFrame:
