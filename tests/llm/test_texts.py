@@ -133,3 +133,11 @@ def test_steps_reject_as_their_cutoffs_do(spark):
         rejected = [any(row.levels[rule] >= cutoff for rule, cutoff in quality_rules.cutoffs_at(step).items())
                     for step in range(1, quality_rules.LEVELS + 1)]
         assert rejected == [step <= row.step for step in range(1, quality_rules.LEVELS + 1)]
+
+
+def test_long_white_space_takes_no_long_time_and_hides_nothing():
+    import time
+    text = "dot" + " " * 1_000_000 + "jane [at]" + " " * 50_000 + "example [dot] com"  # made up
+    began = time.process_time()
+    assert [text[s:e].split()[0] for _, s, e in pii.all_spans(text, pii.plain_spans(text))] == ["jane"]
+    assert time.process_time() - began < 10

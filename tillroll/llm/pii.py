@@ -95,9 +95,10 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
 INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff\u00ad"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 _HOST = r"[a-z0-9-]+"
+# White space before a bracket is taken from its start only: otherwise a long run would be tried from every place in it.
 # A bare word "at" is a sign before a host name whose dots are disguised too, and before a plain one after a mailbox.
 DISGUISE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?={_HOST}{_DOT}{_HOST}))"
+    rf"(?P<at>(?:(?<!\s)\s+)?[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?={_HOST}{_DOT}{_HOST}))"
     rf"|(?P<bare>(?<=[a-z0-9])\s+at\s+(?=(?:{_HOST}\.)+[a-z]{{2,}}\b))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
     rf"|(?P<plus>\bplus\s+(?=(?:[0-9]|{'|'.join(DIGIT_WORDS)})\b))"
