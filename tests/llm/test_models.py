@@ -59,6 +59,17 @@ def test_targets_stop_at_three_passes_and_share_the_excess(documents):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.takes for r in rows)
 
 
+def test_null_and_shared_ids_come_out_as_often_as_taken(spark):
+    rows = [(None, "a b c", "x"), (None, "d e f", "x"), (3, "g h i", "x"), (3, "j k l", "y"), (3, "j k l", "y"), (None, "m n o", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter()
+    for r in mixing.mix(docs).collect():
+        taken[r.doc_id, r.source, r.text_hash] += r.takes
+    mixed = mixing.mixed_documents(docs)
+    found = Counter((r.doc_id, r.source, r.h) for r in mixed.selectExpr("*", "xxhash64(text) AS h").collect())
+    assert found == +taken and mixed.count() == 6 and mixed.columns == docs.columns
+
+
 def test_mix_of_nothing_and_of_empty_texts(documents):
     assert mixing.mix(documents([])).isEmpty()
     assert [r.takes for r in mixing.mix(documents(["", None])).collect()] == [0, 0]

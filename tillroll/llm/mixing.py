@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import word_count
@@ -54,7 +54,7 @@ def source_targets(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_passes
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: Sequence[int] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
-    """(id, source, size, source_size, target, takes) per row: how often the mix takes the document.
+    """(id, source, text_hash, size, source_size, target, takes) per row: how often the mix takes the document.
 
     Null and empty texts have size 0 and are never taken; a null source is a
     source of its own.  Repeated rows queue as documents of their own.  The
@@ -63,33 +63,39 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     many tasks.  An empty table gives an empty mix.
     """
     sized = materialize(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")))
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash"),
+        word_count(F.col(text_col)).alias("size")))
     targets = materialize(source_targets(sized, weights, max_passes)).withColumnRenamed("source", "of")
     queued = with_global_order(sized.withColumn("turn", F.xxhash64("id", F.lit(SHUFFLE_SEED))),
-                               [F.col("source").asc_nulls_last(), "turn", "id", "size"],
+                               [F.col("source").asc_nulls_last(), "turn", "id", "size", "text_hash"],
                                position=None, running={"words_through": "size"})
     # Less half the document's own words, so that the cut rounds each source to the nearest document.
     in_source = F.col("words_through") - F.col("words_before") - F.col("size") / 2
     finish = F.array(*[F.try_divide(in_source + F.lit(p) * F.col("source_size"), F.col("target"))
                        for p in range(max_passes)])
     timed = materialize(queued.join(targets, F.col("source").eqNullSafe(F.col("of")))
-                        .select("id", "source", "size", "source_size", "target", finish.alias("finish")))
+                        .select("id", "source", "text_hash", "size", "source_size", "target", finish.alias("finish")))
     budget = sized.agg(F.sum("size")).first()[0]
     served = with_global_order(timed.where("size > 0").select("id", "size", F.explode("finish").alias("time")),
                                ["time", "id", "size"], position=None, running={"spent": "size"})
     end = served.where(F.col("spent") > F.lit(budget)).agg(F.min("time")).first()[0]
     takes = F.size(F.filter("finish", lambda t: t < F.lit(float("inf") if end is None else end)))
-    return timed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size",
+    return timed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "text_hash", "size", "source_size",
                         "target", F.when(F.col("size") > 0, takes).otherwise(0).cast("long").alias("takes"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    **options) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with all its columns.
 
-    Rows that share an id are all repeated as often as the most taken of them.
+    Rows are told apart by id, source and text.  Rows that are equal in all three
+    are numbered and taken one by one, so null and shared ids lose nothing.
     """
-    takes = (mix(docs, id_col, **options).groupBy(F.col(id_col).alias("taken_id"))
-             .agg(F.max("takes").alias("takes")).where("takes > 0"))
+    numbered = lambda rows: rows.withColumn("n", F.row_number().over(Window.partitionBy("id", "source", "text_hash").orderBy(F.lit(0))))
+    takes = numbered(mix(docs, id_col, text_col, source_col, **options).select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), "text_hash", "takes")).alias("taken")
+    rows = numbered(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text_hash"),
+                                F.struct(*docs.columns).alias("row"))).alias("kept")
+    same = [F.col(f"kept.{c}").eqNullSafe(F.col(f"taken.{c}")) for c in ("id", "source", "text_hash", "n")]
     copies = F.explode(F.array_repeat("row", F.col("takes").cast("int")))
-    rows = docs.select(F.col(id_col).alias("row_id"), F.struct(*docs.columns).alias("row"))
-    return rows.join(takes, F.col("row_id") == F.col("taken_id")).select(copies.alias("row")).select("row.*")
+    return rows.join(takes.where("takes > 0"), same).select(copies.alias("row")).select("row.*")
