@@ -7,14 +7,16 @@ execution by writing or collecting the result.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import refresh
+from tillroll import config, refresh
 from tillroll.plans import all_sources
 from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
 from tillroll.plans import drift, eda, lists, scoring
+from tillroll.plans import evaluate as ev
 from tillroll.plans import features as feat_plan
 from tillroll.plans import modeling
 from tillroll.plans import models as model_plan
@@ -105,6 +107,18 @@ def suspicious_counts(spark, data_dir):
     return eda.suspicious_counts(_ws(spark, data_dir).lines)
 
 
+def quantity_outliers_over(spark, data_dir):
+    return eda.quantity_outliers_over(_ws(spark, data_dir).lines)
+
+
+def cohort_retention(spark, data_dir):
+    return eda.cohort_retention(_ws(spark, data_dir).lines)
+
+
+def target_histograms(spark, data_dir):
+    return eda.target_histograms(_ws(spark, data_dir).features)
+
+
 def top_quantity_outliers(spark, data_dir):
     return eda.top_quantity_outliers(_ws(spark, data_dir).lines)
 
@@ -408,6 +422,27 @@ def tree_contributions(spark, data_dir):
     return explained[0].union(explained[1])
 
 
+def pred_vs_actual(spark, data_dir):
+    """Predicted and actual revenue of the test customers on the log scale."""
+    ws = _ws(spark, data_dir)
+    test = clv_predictions(spark, data_dir).join(ws.split.where("split = 'test'").select("CustomerID"), "CustomerID")
+    return ev.pred_vs_actual(test, "actual_revenue_90d", "predicted_clv_90d")
+
+
+def out_of_time_test(spark, data_dir):
+    """Both models trained 90 days earlier than they could be, and tested on what came after."""
+    ws, names = _ws(spark, data_dir), modeling.default_feature_names()
+    known = ws.customer_sales.where(F.col("InvoiceDate") <= ws.snapshot)
+
+    def rows(sales, snapshot):
+        features = written(feat_plan.FeatureBuild(sales, ws.clean.cancellations, snapshot).features())
+        matrix = modeling.feature_matrix(modeling.model_table(features, seg_plan.rfm_segments(features)), names)
+        return written(matrix.select("CustomerID", array_to_vector("features").alias("vec")).join(
+            features.select("CustomerID", "target_revenue_90d", "target_purchased_90d"), "CustomerID"))
+    return model_plan.out_of_time_test(rows(known, ws.snapshot - F.make_dt_interval(F.lit(config.TARGET_WINDOW_DAYS))),
+                                       rows(ws.customer_sales, ws.snapshot), names)
+
+
 def current_customer_scores(spark, data_dir):
     """Scores of everyone who has bought by now, by the saved models."""
     ws = _ws(spark, data_dir)

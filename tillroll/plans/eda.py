@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillroll.functions import day_diff, round_half_up
 from tillroll.operators.ordering import exact_quantiles, with_global_order
 from tillroll.plans.clean import (
-    admin_description_ok, is_cancellation, normalized_description, positive_values,
-    product_code_ok, valid_sales_filter,
+    admin_description_ok, drop_non_positive, drop_non_product_codes, is_cancellation, normalized_description,
+    positive_values, product_code_ok, split_cancellations, valid_sales_filter,
 )
-from tillroll.sources.tables import INVOICE_COLUMNS
+from tillroll.sources.tables import INVOICE_COLUMNS, written
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -352,13 +352,37 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def target_histograms(features: DataFrame) -> dict[str, DataFrame]:
-    """The 90-day revenue target raw (80 bins) and as log(1 + y) (50 bins)."""
-    return {"raw": histogram(features, "target_revenue_90d", 80),
-            "log1p": histogram(features.select(F.log1p("target_revenue_90d").alias("y")), "y", 50)}
+def target_histograms(features: DataFrame) -> DataFrame:
+    """(scale, bin, lower, upper, count): the 90-day revenue in pounds (80 bins) and as log(1 + y) (50 bins)."""
+    raw = histogram(features, "target_revenue_90d", 80)
+    log = histogram(features.select(F.log1p("target_revenue_90d").alias("y")), "y", 50)
+    return raw.select(F.lit("raw").alias("scale"), "*").union(log.select(F.lit("log1p").alias("scale"), "*"))
 
 
-def quantity_outliers_over(lines: DataFrame, threshold: int = 5000, n: int = 20) -> DataFrame:
-    """Raw lines with Quantity above ``threshold``, largest first (top n)."""
-    order = [F.desc("Quantity"), F.asc("Invoice"), F.asc("StockCode"), F.asc_nulls_last("Description")]
-    return lines.where(F.col("Quantity") > threshold).orderBy(*order).limit(n)
+def quantity_outliers_over(lines: DataFrame, threshold: int = 5000) -> DataFrame:
+    """Every product line sold with a quantity above ``threshold``, as it stands in the raw table."""
+    sold = drop_non_positive(drop_non_product_codes(split_cancellations(lines)[0]))
+    return sold.where(F.col("Quantity") > threshold).select(
+        "Invoice", "StockCode", "Description", "Quantity", "Price", "CustomerID", "Country")
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later month, and for how much.
+
+    Months in which nobody of a cohort buys have zeros.
+    """
+    month = F.trunc(F.to_date("InvoiceDate"), "month")
+    active = (valid_sales(lines).where(F.col("CustomerID").isNotNull()).groupBy("CustomerID", month.alias("month"))
+              .agg(F.sum("revenue").alias("revenue")))
+    # One row per month of a customer, so the window over a customer stays small.
+    joined = written(active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("CustomerID")))
+                     .groupBy("cohort_month", "month").agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue")))
+    last = joined.agg(F.max("month")).scalar()
+    since = lambda later: F.months_between(later, "cohort_month").cast("int")
+    cohorts = joined.where("month = cohort_month").select("cohort_month", F.col("customers").alias("cohort_size"))
+    grid = cohorts.select("*", F.explode(F.sequence(F.lit(0), since(last))).alias("months_since"))
+    found = joined.select("cohort_month", since(F.col("month")).alias("months_since"), "customers", "revenue")
+    return grid.join(found, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", F.coalesce("customers", F.lit(0)).cast("long").alias("active_customers"),
+        (F.coalesce("customers", F.lit(0)) / F.col("cohort_size")).alias("retention"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

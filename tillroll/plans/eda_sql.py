@@ -165,3 +165,22 @@ SELECT StockCode, Description, units, revenue, rank_units, rank_revenue, rank_un
 NEW_CUSTOMERS_PER_MONTH_SQL = f"""WITH {VALID_CTE},
 f AS (SELECT CustomerID, min(InvoiceDate) AS first FROM valid WHERE CustomerID IS NOT NULL GROUP BY 1)
 SELECT CAST(date_trunc('month', first) AS DATE) AS month, CAST(count(*) AS BIGINT) AS new_customers FROM f GROUP BY 1"""
+
+
+QUANTITY_OUTLIERS_OVER_SQL = f"""
+SELECT Invoice, StockCode, Description, Quantity, Price, CustomerID, Country FROM invoice_lines
+WHERE NOT starts_with(Invoice, 'C') AND NOT (StockCode IN ({NON_PRODUCT_LIST}) OR starts_with(StockCode, 'gift_'))
+  AND Quantity > 5000 AND Price > 0"""
+
+COHORT_RETENTION_SQL = f"""WITH {VALID_CTE},
+active AS (
+  SELECT CustomerID, date_trunc('month', InvoiceDate) AS m, sum(revenue) AS revenue
+  FROM valid WHERE CustomerID IS NOT NULL GROUP BY ALL),
+born AS (SELECT CustomerID, min(m) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM born GROUP BY 1),
+grid AS (
+  SELECT cohort, n, unnest(generate_series(cohort, (SELECT CAST(max(m) AS TIMESTAMP) FROM active), INTERVAL 1 MONTH)) AS m FROM sizes)
+SELECT CAST(g.cohort AS DATE), CAST(date_diff('month', g.cohort, g.m) AS INT), CAST(n AS BIGINT), CAST(count(a.CustomerID) AS BIGINT),
+       count(a.CustomerID) / n, coalesce(sum(a.revenue), 0.0)
+FROM grid g LEFT JOIN born b ON b.cohort = g.cohort LEFT JOIN active a ON a.CustomerID = b.CustomerID AND a.m = g.m
+GROUP BY g.cohort, g.m, n"""

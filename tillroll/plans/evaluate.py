@@ -190,4 +190,4 @@ def capture_at(lift: DataFrame, shares: Sequence[float] = (0.10, 0.20, 0.30, 0.5
 def pred_vs_actual(data: DataFrame, actual: str = "actual", predicted: str = "predicted",
                    key: str = "CustomerID") -> DataFrame:
     """log(1 + actual) against log(1 + predicted) per customer (the data behind the scatter)."""
-    return data.select(key, F.log1p(actual).alias("log_actual"), F.log1p(predicted).alias("log_predicted"))
+    return data.select(key, F.log1p(actual).alias("actual_log"), F.log1p(predicted).alias("predicted_log"))

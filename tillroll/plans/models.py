@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import config
@@ -30,13 +30,17 @@ from tillroll.plans import modeling
 VALIDATION_SHARE = 10  # percent of training rows held out for early stopping
 
 
+def _validation_row() -> Column:
+    """Whether a training row is held out to stop the boosting in time."""
+    return F.pmod(F.xxhash64(F.lit(config.SPLIT_SEED), "CustomerID"), F.lit(100)) < VALIDATION_SHARE
+
+
 def training_frame(matrix: DataFrame, features: DataFrame, split: DataFrame) -> DataFrame:
     """Vectorised inputs with both targets, the split and an early-stopping flag."""
     return (matrix.select("CustomerID", array_to_vector("features").alias("vec"), "features")
             .join(features.select("CustomerID", "target_revenue_90d", "target_purchased_90d"), "CustomerID")
             .join(split.select("CustomerID", "split"), "CustomerID")
-            .withColumn("is_validation",
-                        F.pmod(F.xxhash64(F.lit(config.SPLIT_SEED), "CustomerID"), F.lit(100)) < VALIDATION_SHARE))
+            .withColumn("is_validation", _validation_row()))
 
 
 def _gbt_params(p: dict) -> dict:
@@ -131,6 +135,29 @@ def train_churn(frame: DataFrame, names: list[str], params: dict = config.CHURN_
     return TrainedModel(model, names, metrics, threshold)
 
 
+def out_of_time_test(then: DataFrame, now: DataFrame, names: list[str]) -> DataFrame:
+    """One row: how models that learned from an earlier snapshot do on a later one.
+
+    Both tables have CustomerID, vec and the two targets.  The targets of
+    ``then`` must end where the features of ``now`` do, so that nothing later
+    reaches the models.
+    """
+    part = lambda rows, split: rows.select("CustomerID", "vec", "target_revenue_90d", "target_purchased_90d", F.lit(split).alias("split"),
+                                           _validation_row().alias("is_validation"))
+    frame = part(then, "train").union(part(now, "test"))
+    clv, churn = train_clv(frame, names), train_churn(frame, names)
+    revenue, active = ({r["metric"]: r["value"] for r in m.metrics.collect()} for m in (clv, churn))
+    scored = clv.model.transform(now).select("CustomerID", F.col("target_revenue_90d").alias("actual"),
+                                             F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted"))
+    capture = ev.capture_at(ev.lift_curve(scored)).where("pct = 20").select("model_capture").scalar()
+    value = lambda v: F.lit(v).cast("double")
+    return now.agg(F.count("*").alias("test_customers"), F.avg("target_purchased_90d").alias("active_share")).select(
+        F.lit(then.count()).cast("long").alias("train_customers"), "test_customers", "active_share",
+        value(revenue["baseline_mae"]).alias("baseline_mae"), value(revenue["mae"]).alias("clv_mae"),
+        capture.cast("double").alias("top20_capture"), value(active["roc_auc"]).alias("roc_auc"),
+        value(active["average_precision"]).alias("average_precision"))
+
+
 def save_model(trained: TrainedModel, path: str, kind: str) -> None:
     """Model plus a one-row JSON metadata table written beside it."""
     trained.model.write().overwrite().save(f"{path}/model")

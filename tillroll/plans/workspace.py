@@ -2,7 +2,8 @@
 
 Jobs over the same folder in one session share the lazily built clean tables
 and the feature snapshot; the snapshot is checkpointed once (customer grain,
-used by most downstream jobs), which also cuts its long lineage.
+used by most downstream jobs), which also cuts its long lineage.  New files of
+invoice lines start all of them afresh.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from tillroll.plans import models as model_plan
 from tillroll.plans import records as rec_plan
 from tillroll.plans import segment as seg_plan
 from tillroll.session import ensure_checkpoint_dir
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, table_path, table_version, written
 
 _CACHE: dict[tuple[str, str], "Workspace"] = {}
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, version: tuple = ()):
+        self.version = version
         self.spark = spark
         self.data_dir = data_dir
 
@@ -37,8 +39,9 @@ class Workspace:
         if spark.conf.get("spark.sql.session.timeZone") != "UTC":
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         key = (spark.sparkContext.applicationId, data_dir)
-        if key not in _CACHE:
-            _CACHE[key] = cls(spark, data_dir)
+        version = table_version(spark, table_path(data_dir, "invoice_lines"))
+        if key not in _CACHE or _CACHE[key].version != version:
+            _CACHE[key] = cls(spark, data_dir, version)
         return _CACHE[key]
 
     def table(self, name: str) -> DataFrame:
@@ -50,10 +53,10 @@ class Workspace:
 
     @cached_property
     def clean(self) -> clean_plan.CleanResult:
-        """Clean sales materialised once like a written table; cancellations stay a
+        """Clean sales written once, so that each reader takes only its columns; cancellations stay a
         lazy prefix filter on the raw scan (pushed down to Parquet)."""
         result = clean_plan.clean_transactions(self.lines)
-        return clean_plan.CleanResult(sales=materialize(result.sales), cancellations=result.cancellations)
+        return clean_plan.CleanResult(sales=written(result.sales), cancellations=result.cancellations)
 
     @property
     def sales(self) -> DataFrame:

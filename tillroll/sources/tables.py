@@ -48,6 +48,14 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Changes whenever files are added to a table, removed or replaced: last change, number of files, bytes."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = files.getContentSummary(folder)
+    return files.getFileStatus(folder).getModificationTime(), content.getFileCount(), content.getLength()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return _hadoop_exists(spark, path)
 
