@@ -74,3 +74,30 @@ def test_linear_contributions_are_centred_products(spark):
                               "CustomerID string, features array<double>, feature_names array<string>")
     got = {(r.CustomerID, r.feature): r.contribution for r in xp.linear_contributions(m, {"a": 2.0, "b": -1.0}).collect()}
     assert got == {("1", "a"): -2.0, ("2", "a"): 2.0, ("1", "b"): 2.0, ("2", "b"): -2.0}
+
+
+def test_every_logged_request_gets_one_answer(spark):
+    import json
+
+    from tillroll.plans import serving
+    labels = ["1. VIP Retention", "2. Urgent Win-back"]
+    customers = [(str(i), labels[i % 2], float(i)) for i in range(6)]
+    priorities = spark.createDataFrame(customers, "CustomerID string, strategy_quadrant string, raw_priority double")
+    records = priorities.selectExpr("CustomerID AS customer_id", "'Lost' AS segment", "strategy_quadrant", "raw_priority AS priority_score")
+    quadrants = priorities.selectExpr("CustomerID", "0.25D AS churn_risk")
+    drivers = spark.createDataFrame([("3", 2, "b"), ("3", 1, "a")], "CustomerID string, rank int, feature string")
+    rules = spark.createDataFrame([("P", i, f"R{i}", "text", 9.0 - i) for i in (1, 2, 3)], "product_code string, rank int, "
+                                  "recommendation_code string, recommendation_description string, lift double")
+    log = [(1, "recommendation", " 3.0", None, None, None), (2, "recommendation", None, None, None, None), (3, "risk", "3", None, None, None),
+           (4, "top", None, None, 2, None), (5, "top", None, None, 0, None), (6, "top", None, None, 9, labels[0]),
+           (7, "top", None, None, None, "elsewhere"), (8, "cross_sell", None, "P", 2, None), (9, "cross_sell", None, "p", None, None),
+           (10, "health", None, None, None, None), (11, "other", None, None, None, None), (4, "top", None, None, 2, None)]
+    requests = spark.createDataFrame(log, "request_id long, endpoint string, customer_id string, product_code string, n int, quadrant string")
+    found = {r.request_id: r for r in serving.answer_request_log(
+        requests, records, priorities, quadrants, priorities, drivers, rules).collect()}
+    assert {i: (r.status, r.answer_ids) for i, r in found.items()} == {
+        1: ("ok", ["3"]), 2: ("not_found", []), 3: ("ok", ["3"]), 4: ("ok", ["5", "4"]), 5: ("invalid", []), 6: ("ok", ["4", "2", "0"]),
+        7: ("ok", []), 8: ("ok", ["R1", "R2"]), 9: ("not_found", []), 10: ("ok", []), 11: ("not_found", [])}
+    assert all((r.body is None) == (r.status != "ok") for r in found.values())
+    assert json.loads(found[3].body)["drivers"] == ["a", "b"] and json.loads(found[10].body)["n_customers"] == 6
+    assert [c["customer_id"] for c in json.loads(found[4].body)["results"]] == ["5", "4"]

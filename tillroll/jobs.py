@@ -15,7 +15,7 @@ from tillroll import config, refresh
 from tillroll.plans import all_sources
 from tillroll.plans import basket as basket_plan
 from tillroll.plans import clean as clean_plan
-from tillroll.plans import drift, eda, lists, scoring
+from tillroll.plans import drift, eda, explain, lists, scoring, strategy
 from tillroll.plans import evaluate as ev
 from tillroll.plans import features as feat_plan
 from tillroll.plans import modeling
@@ -422,6 +422,21 @@ def tree_contributions(spark, data_dir):
     return explained[0].union(explained[1])
 
 
+def answer_request_log(spark, data_dir):
+    """Answers to all logged service requests, from the trained models' scores."""
+    ws = _ws(spark, data_dir)
+    scores = clv_predictions(spark, data_dir).select("CustomerID", F.col("predicted_clv_90d").alias("predicted_clv")).join(
+        churn_predictions(spark, data_dir).select("CustomerID", "churn_risk"), "CustomerID")
+    quadrants = written(strategy.strategy_quadrants(scores))
+    priorities = written(strategy.priority_scores(quadrants))
+    contributions = written(model_plan.tree_contributions(ws.churn_model, ws.matrix, spark, ws.scratch, "churn"))
+    drivers = lambda n: explain.top_churn_drivers(contributions, n)
+    records = written(rec_plan.build_records(ws.segments, ws.features, quadrants, priorities, drivers(config.RECORD_DRIVERS),
+                                             ws.top_product, ws.cross_sell))
+    return serving.answer_request_log(ws.table("service_requests"), records, ws.segments, quadrants, priorities,
+                                      drivers(config.RISK_DRIVERS), ws.cross_sell)
+
+
 def pred_vs_actual(spark, data_dir):
     """Predicted and actual revenue of the test customers on the log scale."""
     ws = _ws(spark, data_dir)
