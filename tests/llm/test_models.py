@@ -10,7 +10,7 @@ from tillroll.llm.words import lower_words
 @pytest.mark.parametrize("common", [1_000, 3])
 def test_language_scores_equal_the_recursion_and_sum_to_one(documents, monkeypatch, common):
     monkeypatch.setattr(backoff_lm, "COMMON_WORDS", common)
-    monkeypatch.setattr(backoff_lm, "COMMON_ENTRIES", common)
+    monkeypatch.setattr(backoff_lm, "COMMON_PAIRS", common)
     texts = ["the cat sat on the mat", "the cat ate the fish", "a dog sat on the mat", "", None, "new words on the mat"]
     docs = documents(texts)
     table, totals = backoff_lm.train(docs.where("doc_id < 5"))
@@ -41,6 +41,17 @@ def test_language_scores_equal_the_recursion_and_sum_to_one(documents, monkeypat
     for i, line in enumerate(lines):
         assert found[i].score == pytest.approx(sum(math.log10(probability(h, w)) for h, w in zip([None, *line], line)))
         assert found[i].n_tokens == len(line) and found[i].n_known == sum(w in words for w in line)
+        assert found[i].base_score == pytest.approx(sum(math.log10((words[w] + 1) / (size + len(words) + 1)) for w in line))
+
+
+def test_every_row_is_scored_whatever_its_id(spark):
+    rows = [(None, "a b"), (None, "a b c"), (-7, "a"), (-7, "a"), (2**60 + 1, "b c d e"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = backoff_lm.score(docs, *backoff_lm.train(docs)).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in found) == Counter((i, len((t or "").split()) + 1) for i, t in rows)
+    nothing = docs.limit(0)
+    assert backoff_lm.score(nothing, *backoff_lm.train(nothing)).isEmpty()
+    assert [r.n_known for r in backoff_lm.score(docs.where("doc_id = 4"), *backoff_lm.train(nothing)).collect()] == [0]
 
 
 def test_targets_stop_at_three_passes_and_share_the_excess(documents):

@@ -65,8 +65,8 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document under a back-off model of six sevenths of them."""
-    docs, held_out = _texts(spark, data_dir), id_remainder(F.col("doc_id"), 7) == 2
+    """Log10 probability of every document under a back-off model of six sevenths of them; rows without an id are learnt from."""
+    docs, held_out = _texts(spark, data_dir), F.coalesce(id_remainder(F.col("doc_id"), 7) == 2, F.lit(False))
     table, totals = backoff_lm.train(docs.where(~held_out))
     return backoff_lm.score(docs, table, totals).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
