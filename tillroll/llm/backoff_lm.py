@@ -44,7 +44,7 @@ HOT_SHARE = 1 / 2_000
 #: Tokens that a task counts, and looks up, at a time.  Larger chunks merge more repeated pairs before the exchange.
 COUNTED_TOKENS, SCORED_TOKENS = 800_000, 400_000
 #: A task holds the keys of a few buckets at once.
-TOKENS_PER_BUCKET = 3_000_000
+TOKENS_PER_BUCKET = 1_000_000
 #: Sums per row; the last three carry its id, in halves that a float holds exactly.
 SUMS = ("n", "value", "log_count", "known", "high", "low", "has_id")
 FREE_EXCHANGES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -277,7 +277,7 @@ def _rare_pairs(table: DataFrame, words: DataFrame, held: Broadcast, factors: np
     Values of common words are at hand; those of rarer words, none of which many pairs share, are joined.
     """
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, p, before = held.value
+        common, p, before = held.value[:3]
         for pairs, count in _each(batches):
             found = {"context": pairs[::2], "word": pairs[1::2]}
             (context, has_context), (word, has_word) = (_find(common, keys) for keys in found.values())
@@ -452,7 +452,7 @@ def score(docs: DataFrame, table: Lookup, totals: dict[str, float], id_col: str
 
     rare_words = words.where("not common").select(
         F.col("word").alias("key"), (F.log10("p") + F.col("weight") - F.lit(totals["unknown"])).alias("value"), "log_count")
-    rare_pairs = _rare_pairs(table.pairs, words, share_with((common, p, before)), table.factors, "p", "before").select(
+    rare_pairs = _rare_pairs(table.pairs, words, held, table.factors, "p", "before").select(
         _pair_key().alias("key"), (F.log10("after") - F.col("before") - F.log10("p")).alias("value"), F.lit(0.0).alias("log_count"))
     entries = rare_words.unionByName(rare_pairs).withColumn(
         "bucket", F.pmod(F.shiftrightunsigned("key", 32), F.lit(buckets)).cast("int"))
