@@ -116,3 +116,10 @@ def test_a_shorter_reach_needs_enough_partners():
 def test_no_usable_vectors(spark):
     found = embedding_dedup.near_duplicates(spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>"))
     assert [tuple(r) for r in found.collect()] == [(1, 0, 1, True)]
+
+
+def test_vectors_without_an_id_keep_their_links(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.1]), (7, [1.0, 0.2]), (None, [0.0, 1.0]), (None, [0.0, 1.0]), (8, [-1.0, 0.0])]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(None, 2, 7, False)] * 2 + [(7, 2, 7, True)] + [(None, 1, None, True)] * 2 + [(8, 0, 8, True)], key=str)

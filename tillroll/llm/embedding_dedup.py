@@ -28,6 +28,8 @@ from tillroll.operators.ordering import materialize
 BLOCK_ROWS = 2048
 VECTORS_PER_CELL = 128
 STEPS = 1000
+#: Vectors without an id are searched under numbers from here on, so any real id is smaller.
+NO_ID = 1 << 62
 
 
 def usable(vector: Column) -> Column:
@@ -244,10 +246,13 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     id reachable by links, and the vector with that id is kept.  Vectors that
     ``usable`` refuses link with nothing, and neither do vectors of different
     length.  Equal vectors are merged before the search, so copies cost nothing.
+    Vectors without an id link like others; a group in which none has an id has
+    no component_id, and all of it is kept.  Ids lie below ``NO_ID``.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     distinct = materialize(rows.where(usable(F.col("vector"))).groupBy("vector")
-                           .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+                           .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
+                           .withColumn("id", F.coalesce("id", F.xxhash64("vector").bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID)))))
     if distinct.isEmpty():
         groups = distinct.select("vector", F.col("copies").alias("n_links"), F.col("id").alias("component"))
     else:
@@ -259,6 +264,6 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                           F.coalesce("component", "id").alias("component")))
     return (rows.join(groups, "vector", "left")
             .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
+                    F.when(F.col("component") < NO_ID, F.col("component")).when(F.col("component").isNull(), F.col("id")).alias("component_id"))
             .select(F.col("id").alias(id_col), "n_links", "component_id",
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
