@@ -11,6 +11,7 @@ from tillroll.llm.words import lower_words
 def test_language_scores_equal_the_recursion_and_sum_to_one(documents, monkeypatch, common):
     monkeypatch.setattr(backoff_lm, "COMMON_WORDS", common)
     monkeypatch.setattr(backoff_lm, "COMMON_PAIRS", common)
+    monkeypatch.setattr(backoff_lm, "TOKENS_PER_BUCKET", common // 3)
     texts = ["the cat sat on the mat", "the cat ate the fish", "a dog sat on the mat", "", None, "new words on the mat"]
     docs = documents(texts)
     table, totals = backoff_lm.train(docs.where("doc_id < 5"))
