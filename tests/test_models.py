@@ -39,6 +39,36 @@ def test_stopping_waits_for_its_patience():
     assert rounds_to_keep([5.0], 3) == (1, False)
 
 
+def test_boosting_that_goes_on_gaining_is_repeated_once_and_cut_at_its_best_round(spark, monkeypatch):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+    from tillroll.plans import models as mp
+    x = F.col("id").cast("double")
+    rows = spark.range(400).select(F.col("id").alias("CustomerID"), array_to_vector(F.array(x % 37, x % 11)).alias("vec"),
+                                   ((x % 37) * (x % 11)).alias("label"), (F.col("id") % 5 == 0).alias("is_validation"))
+    boosting = GBTRegressor(featuresCol="vec", maxDepth=2, stepSize=0.1, seed=1)
+    lengths, fit = [], GBTRegressor.fit
+
+    def counted(self, *args):
+        lengths.append(self.getMaxIter())
+        return fit(self, *args)
+    monkeypatch.setattr(GBTRegressor, "fit", counted)
+    monkeypatch.setattr(mp, "rounds_to_keep", lambda errors, patience: (len(errors) - (len(errors) == 20), False))
+    model = mp.fit_with_patience(boosting, rows, 20, 2)
+    assert lengths == [6, 20]
+    short = fit(boosting.copy({boosting.maxIter: 19}), rows.where("not is_validation"))
+    score = lambda m: [r.prediction for r in m.transform(rows).orderBy("CustomerID").collect()]
+    assert model.getNumTrees == 19 and score(model) == score(short)
+
+
+def test_large_training_tables_are_spread_over_all_cores(spark, monkeypatch):
+    from tillroll.plans import models as mp
+    monkeypatch.setattr(mp, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 300, 1, 1).withColumnRenamed("id", "CustomerID")
+    assert mp._spread(rows).rdd.getNumPartitions() == 3 and mp._spread(rows).count() == 300
+    assert mp._spread(rows.limit(50)).rdd.getNumPartitions() == 1
+
+
 def test_a_saved_model_scores_as_before_and_health_needs_it(spark, mid_dir, tmp_path):
     from tillroll.plans import models as mp
     from tillroll.plans.workspace import Workspace
