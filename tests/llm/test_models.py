@@ -1,6 +1,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tillroll.llm import backoff_lm, mixing, quality_classifier, url_filter
@@ -114,3 +115,13 @@ def test_names_are_cut_into_known_words(spark):
     counts = spark.createDataFrame([("cheap", 50), ("flights", 40), ("flight", 60), ("heap", 5)], "word string, count long")
     found = {r["name"]: r["words"] for r in url_filter.segment_names(names, counts).collect()}
     assert found == {"cheapflights": ["cheap", "flights"], "zz": ["z", "z"]}
+
+
+def test_sums_without_a_value_take_little_room():
+    import zlib
+    rng = np.random.default_rng(1)
+    sums = np.zeros((5000, 7))
+    sums[:, 1] = rng.normal(size=5000)
+    packed = backoff_lm._packed(sums)
+    assert (backoff_lm._unpacked([packed, packed], np.float64, 7) == np.concatenate((sums, sums))).all()
+    assert len(zlib.compress(packed, 1)) < 1.1 * len(zlib.compress(backoff_lm._packed(sums[:, 1]), 1))
