@@ -58,3 +58,18 @@ def test_products_always_bought_together_stop_at_three(spark):
     expected = {c: 100 for k in (1, 2, 3) for c in combinations(together, k)}
     expected |= {(*c, "q"): 2 for k in (1, 2) for c in combinations(together, k)} | {("q",): 3}
     assert by_items == expected and {len(r["items"]) == r.itemset_size for r in found} == {True}
+
+
+def test_mining_writes_each_invoice_once_and_otherwise_only_products_and_sets(spark, monkeypatch):
+    sales = spark.createDataFrame([(f"i{i}", p) for i in range(60) for p in ("ABC" if i % 2 else "ABCD")] + [("i0", "A")],
+                                  "Invoice string, StockCode string")
+    tables, written = [], basket.written
+
+    def counted(rows):
+        tables.append(written(rows))
+        return tables[-1]
+    monkeypatch.setattr(basket, "written", counted)
+    run = basket.mine(sales)
+    assert [t.count() for t in tables] == [60, 3, 3, 3, 1]
+    assert {tuple(r["items"]): r.invoices for r in run.itemsets.collect()} == {
+        c: 60 for c in [("A",), ("B",), ("C",), ("A", "B"), ("A", "C"), ("B", "C"), ("A", "B", "C")]}
