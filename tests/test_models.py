@@ -39,6 +39,15 @@ def test_stopping_waits_for_its_patience():
     assert rounds_to_keep([5.0], 3) == (1, False)
 
 
+def test_a_fading_curve_gets_a_longer_run_and_a_steep_one_all_rounds():
+    from tillroll.plans.models import next_rounds
+    fading = [0.9 ** n for n in range(60)]
+    assert next_rounds(fading, 20, 300) == 180
+    assert next_rounds(fading, 20, 100) == 100
+    assert next_rounds([100.0 - n for n in range(60)], 20, 300) == 300
+    assert next_rounds([5.0] * 60, 20, 300) == 180
+
+
 def test_boosting_that_goes_on_gaining_is_repeated_once_and_cut_at_its_best_round(spark, monkeypatch):
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import GBTRegressor
