@@ -98,3 +98,11 @@ def test_single_customer_features_equal_batch_features(spark, small_dir):
                 assert abs(got - value) <= 1e-6 * max(1.0, abs(value)), (cid, name, got, value)
             else:
                 assert got == value, (cid, name, got, value)
+
+
+def test_few_parts_of_the_features_are_joined_at_a_time(spark):
+    from tillroll.sources.tables import written
+    sold = written(clean.clean_transactions(lines(spark, [("1", "A", "CUP", 2, "2024-03-01 10:00", 2.0, "7", "UK")])).sales)
+    features = FeatureBuild(sold, sold.where("Quantity < 0"), F.lit(SNAP).cast("timestamp")).features()
+    plan = features._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join ") <= 7 and features.count() == 1
