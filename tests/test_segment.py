@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tillroll import config
+from tillroll.operators import silhouette as silhouette_operator
 from tillroll.operators.silhouette import silhouette
 from tillroll.plans import segment as seg
 
@@ -60,6 +62,21 @@ def test_tiled_silhouette_equals_brute_force(spark):
         assert math.isclose(got[f"c{i}"], want[i], abs_tol=1e-9)
 
 
+def test_silhouette_tells_close_points_far_from_the_centre_apart(spark):
+    rows = [(f"p{i}", i % 2, 1e6 + (i // 2) * 1e-3) for i in range(8)] + [("unlabelled", None, 1e6)]
+    got = {r.id: r for r in silhouette(spark.createDataFrame(rows, "id string, cluster int, x double"), "id", "cluster", ["x"],
+                                       tile_size=3).collect()}
+    assert math.isclose(got["p0"].a, 2e-3, rel_tol=1e-6) and math.isclose(got["p0"].b, 1.5e-3, rel_tol=1e-6)
+    assert got["unlabelled"].cluster is None and got["unlabelled"].b is None and got["unlabelled"].s == 0
+
+
+def test_two_tiles_meet_once_for_the_points_of_both():
+    tiles = pd.DataFrame({"_tile": [0, 1], "_clusters": [np.array(c, np.int64).tobytes() for c in ([4, 5], [5])],
+                          "_points": [np.array(p, float).tobytes() for p in ([0, 1], [3])]})
+    found = {(r[1], r[2]): (r[3], np.frombuffer(r[4]).tolist()) for r in silhouette_operator._meet(1)(tiles).itertuples()}
+    assert found == {(0, 5): (1, [3, 2]), (1, 4): (1, [3]), (1, 5): (1, [2])}
+
+
 def test_kmeans_assigns_each_customer_to_its_nearest_centre_and_names_clusters_once(spark):
     rng = np.random.default_rng(11)
     rows = []
