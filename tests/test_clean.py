@@ -60,3 +60,18 @@ def test_invariants_and_audit_never_increase(spark, small_dir):
     assert counts == sorted(counts, reverse=True)
     assert counts[-1] == result.sales.count()
     assert result.sales.where(F.col("Invoice").startswith("C")).count() == 0
+
+
+def test_typed_texts_are_counted_together_once_normalised(spark):
+    df = lines(spark, [(str(n), "A1", text, 1, "2024-01-02 10:00", 1.0, "1", "UK")
+                       for n, text in enumerate(["cup", " CUP", "Cup　", "MUG", "MUG", " check ", None])])
+    typed = clean.sold_descriptions(df)
+    assert sorted((r.Description or "", r.n) for r in typed.collect()) == [("", 1), ("CUP", 1), ("CUP", 1), ("CUP", 1), ("MUG", 2)]
+    assert {r.Description for r in clean.clean_transactions(df).sales.collect()} == {"CUP"}
+
+
+def test_white_space_of_any_kind_is_stripped_at_either_end(spark):
+    from tillroll.functions import strip_ws
+    texts = ["a", "", " ", "a b", " a", "a\x1f", "éa ", "aé", "~a\n", None]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
+    assert [r.s for r in df.select("n", strip_ws("t").alias("s")).orderBy("n").collect()] == [t and t.strip() for t in texts]
