@@ -75,3 +75,14 @@ def test_white_space_of_any_kind_is_stripped_at_either_end(spark):
     texts = ["a", "", " ", "a b", " a", "a\x1f", "éa ", "aé", "~a\n", None]
     df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
     assert [r.s for r in df.select("n", strip_ws("t").alias("s")).orderBy("n").collect()] == [t and t.strip() for t in texts]
+
+
+def test_lines_stay_in_place_when_they_get_their_product_texts(spark):
+    n = F.col("id")
+    df = spark.range(300_000).select(
+        n.cast("string").alias("Invoice"), (n % 50).cast("string").alias("StockCode"), F.lit("CUP").alias("Description"),
+        F.lit(1).alias("Quantity"), F.timestamp_seconds(n).alias("InvoiceDate"), F.lit(1.0).alias("Price"),
+        F.lit("1").alias("CustomerID"), F.lit("UK").alias("Country"))
+    sales = clean.clean_transactions(df).sales
+    plan = sales._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
