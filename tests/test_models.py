@@ -161,3 +161,12 @@ def test_seeded_sample_is_repeatable_and_partition_independent(spark, small_dir)
     a = [tuple(r) for r in seeded_sample(lines).collect()]
     b = [tuple(r) for r in seeded_sample(lines.repartition(7)).collect()]
     assert a == b and len(a) > 0
+
+
+def test_both_models_train_at_the_same_time(monkeypatch):
+    from threading import Barrier
+    from tillroll.plans import models as mp
+    both = Barrier(2, timeout=20)
+    for name in ("clv", "churn"):
+        monkeypatch.setattr(mp, f"train_{name}", lambda frame, names, name=name: both.wait() >= 0 and name)
+    assert mp.train_both(None, []) == ("clv", "churn")
