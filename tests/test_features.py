@@ -106,3 +106,8 @@ def test_few_parts_of_the_features_are_joined_at_a_time(spark):
     features = FeatureBuild(sold, sold.where("Quantity < 0"), F.lit(SNAP).cast("timestamp")).features()
     plan = features._jdf.queryExecution().analyzed().toString()
     assert plan.count("Join ") <= 7 and features.count() == 1
+
+
+def test_lines_are_exchanged_once_to_sum_orders(spark):
+    plan = _build(spark, [("1", "A", "CUP", 2, "2024-03-01 10:00", 2.0, "7", "UK")]).orders._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
